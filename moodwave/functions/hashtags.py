@@ -28,13 +28,14 @@ def hashtag_histogram(tags: Column) -> Column:
     )
 
 
-def dominant_hashtag(text: str | Column) -> Column:
-    """The most frequent tag of the text; ties go to the one seen first; null if none.
+def dominant_of(tags: Column) -> Column:
+    """The most frequent tag of a tag list; ties go to the one seen first; null if none.
 
     The minimum of (-count, first position) over the distinct tags picks it; the
-    positions are unique, so the tag itself never decides.
+    positions are unique, so the tag itself never decides. `tags` should be a
+    column reference (see moodwave.operators.posts.materialize): it is read
+    once per distinct tag.
     """
-    tags = extract_hashtags(text)
     ranked = F.transform(
         F.array_distinct(tags),
         lambda h: F.struct(
@@ -43,4 +44,4 @@ def dominant_hashtag(text: str | Column) -> Column:
             h.alias("hashtag"),
         ),
     )
-    return F.when(col(text).contains("#"), F.array_min(ranked).getField("hashtag"))
+    return F.array_min(ranked).getField("hashtag")

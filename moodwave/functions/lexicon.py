@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwave.functions.text import col
+from moodwave.functions.text import WORD_PIECE
 
 # Most distinct matchable entries shipped inside a plan. Larger lexicons are
 # joined as tables.
@@ -36,6 +36,7 @@ class LexiconSets:
     stop: dict[str, frozenset[str]] = field(default_factory=dict)
     pos: dict[str, frozenset[str]] = field(default_factory=dict)
     neg: dict[str, frozenset[str]] = field(default_factory=dict)
+    _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def load(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> "LexiconSets":
@@ -62,83 +63,83 @@ class LexiconSets:
     def languages(self) -> list[str]:
         return sorted(set(self.stop) | set(self.pos) | set(self.neg))
 
-    def _in(self, kind: str, lang: str, w: Column) -> Column | None:
-        words = getattr(self, kind).get(lang)
-        return w.isin(*sorted(words)) if words else None
+    # The expressions are written as SQL text: the sets go to the JVM as one
+    # string instead of one call per word. Set members are a-z only, so they
+    # are valid SQL string literals as they are.
 
-    def _per_language(self, lang: Column, make, default: Column | None) -> Column:
-        expr = None
-        for code in self.languages:
-            branch = make(code)
-            if branch is None:
-                continue
-            expr = F.when(lang == code, branch) if expr is None else expr.when(lang == code, branch)
-        if expr is None:
-            return default if default is not None else F.lit(None)
-        return expr.otherwise(default) if default is not None else expr
-
-    def _polarity_in(self, code: str, word: Column) -> Column | None:
-        is_pos, is_neg = self._in("pos", code, word), self._in("neg", code, word)
-        if is_pos is None and is_neg is None:
+    def _in(self, kind: str, code: str, w: str) -> str | None:
+        words = getattr(self, kind).get(code)
+        if not words:
             return None
-        expr = F.when(is_pos, 1) if is_pos is not None else None
-        if is_neg is not None:
-            expr = F.when(is_neg, -1) if expr is None else expr.when(is_neg, -1)
-        return expr.otherwise(0)
+        return f"{w} IN (" + ", ".join(f"'{x}'" for x in sorted(words)) + ")"
 
-    def polarity(self, lang: str | Column, word: str | Column) -> Column:
-        """+1 if the word is positive, else -1 if negative, else 0 (stop words not considered)."""
-        word = col(word)
-        return self._per_language(col(lang), lambda code: self._polarity_in(code, word), F.lit(0)).cast("int")
+    def _polarity_in(self, code: str, w: str) -> str:
+        is_pos, is_neg = self._in("pos", code, w), self._in("neg", code, w)
+        arms = ([f"WHEN {is_pos} THEN 1"] if is_pos else []) + ([f"WHEN {is_neg} THEN -1"] if is_neg else [])
+        return f"CASE {' '.join(arms)} ELSE 0 END" if arms else "0"
+
+    def _per_language(self, lang: str, make, default: str) -> str:
+        arms = []
+        for code in self.languages:
+            branch = make(code)
+            if branch is not None:
+                arms.append(f"WHEN {lang} = '{_sql_str(code)}' THEN {branch}")
+        return f"CASE {' '.join(arms)} ELSE {default} END" if arms else default
 
-    def meaningful_words(self, lang: str | Column, words: Column) -> Column:
-        """The words minus the language's stop words, order and repeats kept."""
-        lang = col(lang)
+    def polarity(self, lang: str, word: str) -> Column:
+        """+1 if the word is positive, else -1 if negative, else 0 (stop words not considered).
 
-        def make(code: str) -> Column | None:
-            if not self.stop.get(code):
-                return None
-            return F.filter(words, lambda w: ~self._in("stop", code, w))
+        lang and word are column names.
+        """
+        lang, word = _ident(lang), _ident(word)
+        return F.expr(f"CAST({self._per_language(lang, lambda c: self._polarity_in(c, word), '0')} AS INT)")
 
-        return self._per_language(lang, make, words)
+    def meaningful_words(self, lang: str, text: str) -> Column:
+        """The text's words minus the language's stop words, order and repeats kept.
 
-    def score(self, lang: str | Column, meaningful: Column) -> Column:
-        """Sum of word polarities over the meaningful words, as int."""
-        lang = col(lang)
+        lang and text are column names.
+        """
+        lang, words = _ident(lang), _words_sql(_ident(text))
 
-        def make(code: str) -> Column | None:
-            if not (self.pos.get(code) or self.neg.get(code)):
-                return None
-            return F.aggregate(meaningful, F.lit(0), lambda acc, w: acc + self._polarity_in(code, w))
+        def make(code: str) -> str | None:
+            is_stop = self._in("stop", code, "w")
+            return f"filter({words}, w -> NOT ({is_stop}))" if is_stop else None
 
-        return self._per_language(lang, make, F.lit(0)).cast("int")
+        return F.expr(self._per_language(lang, make, words))
 
-    def count_and_score(self, lang: str | Column, words: Column) -> Column:
-        """One pass over the words: struct(n_meaningful int, score int).
+    def count_and_score(self, lang: str, text: str) -> Column:
+        """One pass over the text's words: struct(n_meaningful int, score int).
 
         Stop words are skipped; every other word counts once and adds its
         polarity. This gives both the empty-sentence test and the score
-        without building the intermediate word list.
+        without building the intermediate word list. lang and text are
+        column names.
         """
-        lang = col(lang)
-        zero = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
-
-        def step(code: str):
-            def fold(acc: Column, w: Column) -> Column:
-                pol = self._polarity_in(code, w)
-                nxt = F.struct(
-                    (acc["n_meaningful"] + 1).alias("n_meaningful"),
-                    (acc["score"] + (pol if pol is not None else F.lit(0))).alias("score"),
-                )
-                is_stop = self._in("stop", code, w)
-                return nxt if is_stop is None else F.when(is_stop, acc).otherwise(nxt)
-            return fold
-
-        def make(code: str) -> Column:
-            return F.aggregate(words, zero, step(code))
-
-        generic = F.struct(F.size(words).alias("n_meaningful"), F.lit(0).alias("score"))
-        expr = None
-        for code in self.languages:
-            expr = F.when(lang == code, make(code)) if expr is None else expr.when(lang == code, make(code))
-        return generic if expr is None else expr.otherwise(generic)
+        key = (lang, text)
+        if key not in self._cache:
+            lang_sql, words = _ident(lang), _words_sql(_ident(text))
+            zero = "named_struct('n_meaningful', 0, 'score', 0)"
+
+            def make(code: str) -> str:
+                nxt = (f"named_struct('n_meaningful', acc.n_meaningful + 1, "
+                       f"'score', acc.score + {self._polarity_in(code, 'w')})")
+                is_stop = self._in("stop", code, "w")
+                body = f"CASE WHEN {is_stop} THEN acc ELSE {nxt} END" if is_stop else nxt
+                return f"aggregate({words}, {zero}, (acc, w) -> {body})"
+
+            generic = f"named_struct('n_meaningful', size({words}), 'score', 0)"
+            self._cache[key] = self._per_language(lang_sql, make, generic)
+        return F.expr(self._cache[key])
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_str(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _words_sql(text: str) -> str:
+    """SQL form of moodwave.functions.text.extract_words."""
+    return f"regexp_extract_all(lower({text}), '{WORD_PIECE}', 0)"

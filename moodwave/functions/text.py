@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # A piece of the lower-cased text that is made of a-z only and is delimited by
 # spaces or the ends of the text: exactly the tokens that survive lower-casing
 # and the letters-only test.
-_WORD_PIECE = r"(?<![^ ])[a-z]+(?![^ ])"
+WORD_PIECE = r"(?<![^ ])[a-z]+(?![^ ])"
 
 # The report's time stamp: two-digit year, 12-hour clock, no AM/PM marker.
 REPORT_TIME_PATTERN = "yy-MM-dd hh:mm:ss"
@@ -39,7 +39,7 @@ def lowercase_tokens(text: str | Column) -> Column:
 
 def alphabetic_tokens(text: str | Column) -> Column:
     """Raw tokens made of one or more of a-z, case not folded."""
-    return F.regexp_extract_all(col(text), F.lit(_WORD_PIECE), 0)
+    return F.regexp_extract_all(col(text), F.lit(WORD_PIECE), 0)
 
 
 def extract_words(text: str | Column) -> Column:
@@ -49,7 +49,7 @@ def extract_words(text: str | Column) -> Column:
     the same as lower-casing each token and testing it, because lower-casing
     never creates or removes a space.
     """
-    return F.regexp_extract_all(F.lower(col(text)), F.lit(_WORD_PIECE), 0)
+    return F.regexp_extract_all(F.lower(col(text)), F.lit(WORD_PIECE), 0)
 
 
 def keyword_pattern(keywords: Sequence[str]) -> str:

@@ -74,19 +74,19 @@ def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
 def meaningful_words(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     """(post_id, lang, words): lower-cased a-z words minus the language's stop words."""
     return routed_posts(posts).select(
-        "post_id", "lang", sets.meaningful_words("lang", X.extract_words("text")).alias("words"))
+        "post_id", "lang", sets.meaningful_words("lang", "text").alias("words"))
 
 
 def nonempty_filter(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     words = materialize(routed_posts(posts).select("post_id", "lang", "text"),
-                        words=sets.meaningful_words("lang", X.extract_words("text")))
+                        words=sets.meaningful_words("lang", "text"))
     return words.where(F.size("words") > 0).select("post_id", "lang", "words")
 
 
 def score_posts(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     """(post_id, lang, score): sum of word polarities over the meaningful words."""
     routed = routed_posts(posts).select("post_id", "lang", "text")
-    return materialize(routed, cs=sets.count_and_score("lang", X.extract_words("text"))).select(
+    return materialize(routed, cs=sets.count_and_score("lang", "text")).select(
         "post_id", "lang", F.col("cs.score").alias("score"))
 
 
@@ -94,18 +94,27 @@ def nonneutral_filter(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     return score_posts(posts, sets).where(F.col("score") != 0)
 
 
+def with_hashtags(df: DataFrame, **more: Column) -> DataFrame:
+    """Add the post's raw hashtag list as column `tags`, computed once."""
+    return materialize(df, tags=H.extract_hashtags("text"), **more)
+
+
+def dominant_hashtag(posts: DataFrame) -> DataFrame:
+    """(post_id, hashtag) for every post with text; null when it has no hashtag."""
+    df = with_hashtags(posts.where(F.col("text").isNotNull()).select("post_id", "text"))
+    return df.select("post_id", H.dominant_of(F.col("tags")).alias("hashtag"))
+
+
 def score_hashtag_projection(posts: DataFrame, sets: LexiconSets) -> DataFrame:
-    routed = routed_posts(posts).select("post_id", "created_at", "lang", "text")
-    return routed.select(
-        "post_id", "created_at", "lang",
-        sets.count_and_score("lang", X.extract_words("text"))["score"].alias("score"),
-        H.dominant_hashtag("text").alias("hashtag"),
-    )
+    routed = spread(routed_posts(posts).select("post_id", "created_at", "lang", "text"), "post_id")
+    df = with_hashtags(routed, cs=sets.count_and_score("lang", "text"))
+    return df.select("post_id", "created_at", "lang", F.col("cs.score").alias("score"),
+                     H.dominant_of(F.col("tags")).alias("hashtag"))
 
 
 def has_hashtag_filter(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("text").isNotNull() & X.has_hashtag("text")).select(
-        "post_id", "lang", H.dominant_hashtag("text").alias("hashtag"))
+    df = with_hashtags(posts.where(F.col("text").isNotNull() & X.has_hashtag("text")).select("post_id", "lang", "text"))
+    return df.select("post_id", "lang", H.dominant_of(F.col("tags")).alias("hashtag"))
 
 
 def word_polarity(posts: DataFrame, sets: LexiconSets) -> DataFrame:
@@ -130,16 +139,16 @@ def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
     admit = is_routed("lang", cfg) & text.isNotNull() & X.has_hashtag(text) & X.mentions_keyword(text, cfg.keywords)
     cols = ["post_id", *([time_col] if time_col != "created_at" else []), "created_at", "lang", "text", *extra_cols]
     df = posts.select(*dict.fromkeys(cols))
-    cs = sets.count_and_score("lang", X.extract_words(text))
+    cs = sets.count_and_score("lang", "text")
     if df.isStreaming:
         empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
-        df = materialize(df, cs=F.when(admit, cs).otherwise(empty))
+        df = with_hashtags(df, cs=F.when(admit, cs).otherwise(empty))
     else:
-        df = materialize(spread(df.where(admit), "post_id", time_col), cs=cs)
+        df = with_hashtags(spread(df.where(admit), "post_id", time_col), cs=cs)
     kept = df.where((F.col("cs.n_meaningful") > 0) & (F.col("cs.score") != 0))
     return kept.select(
         "post_id", *dict.fromkeys([time_col, "created_at"]), "lang",
         F.col("cs.score").alias("score"),
-        H.dominant_hashtag("text").alias("hashtag"),
+        H.dominant_of(F.col("tags")).alias("hashtag"),
         *extra_cols,
     )
