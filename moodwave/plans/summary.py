@@ -10,11 +10,17 @@ their scores (each group counted once), plus post counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwave.config import DEFAULT, JobConfig
+from moodwave.functions import text as X
 from moodwave.operators import posts as P
+from moodwave.operators import ranking as R
+from moodwave.operators import versions as V
 from moodwave.operators import windows as W
 from moodwave.plans.common import lexicon_sets
+from moodwave.session import new_run_dir
+from moodwave.sinks import text as TS
 from moodwave.sources import tables
 
 
@@ -38,6 +44,72 @@ def window_score_sum(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAUL
     return sentiment_summary(spark, data_dir, cfg).select("window_end", "lang", "score_sum")
 
 
+def sentiment_summary_arrival(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The summary with rows windowed by arrival time (received_at), as the live job measured it."""
+    scored = P.scored_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg, time_col="received_at")
+    return W.sentiment_summary(scored, cfg, time_col="received_at")
+
+
+def summary_per_keyword(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """One summary series per tracked keyword and language, from a single pass.
+
+    Each post is tagged with the keywords it mentions and exploded once per
+    keyword, so a post in several series counts in each; scoring runs once.
+    """
+    posts = tables.posts(spark, data_dir)
+    hits = F.array_compact(F.array(*[F.when(X.mentions_keyword("text", [k]), F.lit(k)) for k in cfg.keywords]))
+    tagged = posts.where(F.col("text").isNotNull()).withColumn("keyword", F.explode(hits))
+    scored = P.scored_posts(tagged, lexicon_sets(spark, data_dir), cfg, extra_cols=("keyword",))
+    summary = W.summarize(W.sliding_counts(scored, cfg, keys=("keyword",)), keys=("keyword",))
+    return W.with_window_end(summary).select("keyword", *W.SUMMARY_COLUMNS)
+
+
+def summary_deduplicated(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The summary over the latest version of each post instead of every delivery."""
+    latest = V.latest_versions(tables.posts(spark, data_dir))
+    return W.sentiment_summary(P.scored_posts(latest, lexicon_sets(spark, data_dir), cfg), cfg)
+
+
+def tumbling_batches(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    scored = P.scored_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg, time_col="received_at")
+    return W.tumbling_batches(scored, cfg, time_col="received_at")
+
+
+def skip_empty_windows(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    return W.skip_empty_windows(sentiment_summary(spark, data_dir, cfg), cfg)
+
+
+def rank_by_count(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    return R.rank_by_count(sliding_counts(spark, data_dir, cfg)).withColumn("rank", F.col("rank").cast("int"))
+
+
+def top_k(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    return R.top_k(sliding_counts(spark, data_dir, cfg), cfg).withColumn("rank", F.col("rank").cast("int"))
+
+
+def window_top_k_report(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    return R.window_top_k_report(sliding_counts(spark, data_dir, cfg), cfg)
+
+
+def doubled_projection(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    return R.doubled_projection(sliding_counts(spark, data_dir, cfg))
+
+
+def summary_report_lines(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Report lines of the summary, also written as text with one folder per label."""
+    lines = R.summary_report_lines(sentiment_summary(spark, data_dir, cfg), cfg)
+    TS.write_lines_by_label(lines, new_run_dir(spark, "report-lines"))
+    return lines
+
+
+def window_results_text(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Every window's count rows saved as text, one folder per label and window end, read back."""
+    out = new_run_dir(spark, "window-results")
+    TS.write_partitioned_lines(R.window_result_lines(sliding_counts(spark, data_dir, cfg), cfg),
+                               out, ["label", "window_end"])
+    return TS.read_partitioned_lines(spark, out, {"label": "string", "window_end": "timestamp"})
+
+
 # Reference SQL (DuckDB) for the scored observations: each posts row gets a
 # row id, its tokens are unnested with positions, and words, score and
 # dominant hashtag are computed relationally.
@@ -103,3 +175,4 @@ SELECT window_end, lang, count(*) AS n_groups, CAST(sum(score) AS BIGINT) AS sco
        CAST(sum(n) AS BIGINT) AS n_posts, CAST(sum(n * score) AS BIGINT) AS weighted_score_sum
 FROM counts GROUP BY window_end, lang
 """
+
