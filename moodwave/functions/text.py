@@ -59,6 +59,9 @@ def keyword_pattern(keywords: Sequence[str]) -> str:
 
 
 def mentions_keyword(text: str | Column, keywords: Sequence[str]) -> Column:
+    """Whether the text mentions any keyword; an empty keyword list tracks everything."""
+    if not keywords:
+        return col(text).isNotNull()
     return col(text).rlike(keyword_pattern(keywords))
 
 

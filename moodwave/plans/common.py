@@ -16,3 +16,15 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_sets(spark: SparkSession, data_dir: str) -> LexiconSets:
     """The word lists as in-plan hash sets, size-checked on load."""
     return LexiconSets.load(lexicon(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the lexicon over the word_lists view.
+LEXICON_SCAN_SQL = r"""
+SELECT DISTINCT
+  CASE WHEN regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 2) = 'br' THEN 'pt'
+       ELSE regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 2) END AS lang,
+  regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 1) AS kind,
+  regexp_replace(entry, '\r$', '') AS word
+FROM word_lists
+WHERE regexp_matches(file_name, '^(stop|pos|neg)-words-(.+)\.dat$')
+"""

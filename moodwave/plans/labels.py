@@ -83,3 +83,29 @@ def polarity_classifier(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     latest = P.routed_posts(V.latest_versions(tables.posts(spark, data_dir).select(
         "post_id", "received_at", "lang", "text")), cfg)
     return C.predict(model, latest)
+
+
+# Reference SQL (DuckDB) of label_consensus over the post_labels view.
+LABEL_CONSENSUS_SQL = """
+WITH v AS (
+  SELECT post_id, annotator_id, polarity AS vote FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id, annotator_id
+                                 ORDER BY labeled_at DESC, polarity DESC) AS rn
+    FROM post_labels WHERE polarity IS NOT NULL)
+  WHERE rn = 1
+),
+c AS (SELECT post_id, vote, count(*) AS k FROM v GROUP BY ALL),
+agg AS (
+  SELECT p.post_id, coalesce(sum(c.k), 0) AS n_votes, max(c.k) AS top
+  FROM (SELECT DISTINCT post_id FROM post_labels) p LEFT JOIN c USING (post_id)
+  GROUP BY p.post_id
+),
+win AS (
+  SELECT c.post_id, min(c.vote) AS vote, count(*) AS n_winners
+  FROM c JOIN agg ON c.post_id = agg.post_id AND c.k = agg.top GROUP BY c.post_id
+)
+SELECT agg.post_id, CAST(agg.n_votes AS BIGINT) AS n_votes,
+       CASE WHEN win.n_winners = 1 THEN CAST(win.vote AS INTEGER) END AS consensus,
+       CASE WHEN win.n_winners = 1 THEN agg.top / agg.n_votes END AS agreement
+FROM agg LEFT JOIN win USING (post_id)
+"""

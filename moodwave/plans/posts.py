@@ -138,4 +138,5 @@ def score_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word lists as (lang, kind, word); reference SQL: plans.common.LEXICON_SCAN_SQL."""
     return lexicon(spark, data_dir)

@@ -18,7 +18,7 @@ from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
 from moodwave.operators import versions as V
 from moodwave.operators import windows as W
-from moodwave.plans.common import lexicon_sets
+from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon_sets
 from moodwave.session import new_run_dir
 from moodwave.sinks import text as TS
 from moodwave.sources import tables
@@ -110,24 +110,23 @@ def window_results_text(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     return TS.read_partitioned_lines(spark, out, {"label": "string", "window_end": "timestamp"})
 
 
-# Reference SQL (DuckDB) for the scored observations: each posts row gets a
-# row id, its tokens are unnested with positions, and words, score and
-# dominant hashtag are computed relationally.
-SCORED_POSTS_SQL = r"""
-WITH lex AS (
-  SELECT DISTINCT
-    CASE WHEN regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 2) = 'br' THEN 'pt'
-         ELSE regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 2) END AS lang,
-    regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\.dat$', 1) AS kind,
-    regexp_replace(entry, '\r$', '') AS word
-  FROM word_lists
-  WHERE regexp_matches(file_name, '^(stop|pos|neg)-words-(.+)\.dat$')
-),
+# Reference SQL (DuckDB) for these jobs, over the tables registered as views
+# under their names. Each posts row gets a row id, its tokens are unnested with
+# positions, and words, score and dominant hashtag are computed relationally.
+
+KEYWORD_SQL = "regexp_matches(text, '(?i)(^|[^a-z0-9_])covid([^a-z0-9_]|$)')"
+
+
+def _post_scores_sql(time_col: str = "created_at", keyword: bool = True) -> str:
+    """Per routed posts row (optionally keyword posts only): rid, post_id, time, lang,
+    n_words, score and dominant hashtag."""
+    kw = f"AND {KEYWORD_SQL}" if keyword else ""
+    return f"""
+WITH lex AS ({LEXICON_SCAN_SQL}),
 p AS (
-  SELECT row_number() OVER () AS rid, post_id, created_at, lang, text
+  SELECT row_number() OVER () AS rid, post_id, {time_col} AS t, lang, text
   FROM posts
-  WHERE text IS NOT NULL AND lang IN ('en', 'it', 'pt')
-    AND regexp_matches(text, '(?i)(^|[^a-z0-9_])covid([^a-z0-9_]|$)')
+  WHERE text IS NOT NULL AND lang IN ('en', 'it', 'pt') {kw}
 ),
 tok AS (
   SELECT rid, lang, t.tok, t.pos
@@ -156,15 +155,25 @@ dom AS (
   FROM (SELECT *, max(n) OVER (PARTITION BY rid) AS top FROM tags) WHERE n = top
   GROUP BY rid
 )
-SELECT p.post_id, p.created_at, p.lang, CAST(s.score AS INTEGER) AS score, d.hashtag
-FROM p JOIN scores s USING (rid) JOIN dom d USING (rid)
-WHERE s.n_words > 0 AND s.score <> 0
+SELECT p.rid, p.post_id, p.t, p.lang, coalesce(s.n_words, 0) AS n_words,
+       CAST(coalesce(s.score, 0) AS INTEGER) AS score, d.hashtag
+FROM p LEFT JOIN scores s USING (rid) LEFT JOIN dom d USING (rid)
+"""
+
+
+def _scored_sql(time_col: str = "created_at") -> str:
+    return f"""
+SELECT post_id, t AS {time_col}, lang, score, hashtag
+FROM ({_post_scores_sql(time_col)})
+WHERE n_words > 0 AND score <> 0 AND hashtag IS NOT NULL
 """
 
-SENTIMENT_SUMMARY_SQL = r"""
-WITH sp AS (""" + SCORED_POSTS_SQL + r"""),
+
+def _summary_sql(time_col: str = "created_at") -> str:
+    return f"""
+WITH sp AS ({_scored_sql(time_col)}),
 win AS (
-  SELECT make_timestamp(CAST((floor(epoch_us(created_at) / 5000000) + j) * 5000000 AS BIGINT)) AS window_end,
+  SELECT make_timestamp(CAST((floor(epoch_us({time_col}) / 5000000) + j) * 5000000 AS BIGINT)) AS window_end,
          lang, score, hashtag
   FROM sp, range(1, 13) r(j)
 ),
@@ -176,3 +185,50 @@ SELECT window_end, lang, count(*) AS n_groups, CAST(sum(score) AS BIGINT) AS sco
 FROM counts GROUP BY window_end, lang
 """
 
+
+SCORED_POSTS_SQL = _scored_sql()
+
+SENTIMENT_SUMMARY_SQL = _summary_sql()
+
+SENTIMENT_SUMMARY_ARRIVAL_SQL = _summary_sql("received_at")
+
+SLIDING_COUNTS_SQL = f"""
+WITH sp AS ({SCORED_POSTS_SQL})
+SELECT make_timestamp(CAST((floor(epoch_us(created_at) / 5000000) + j) * 5000000 AS BIGINT)) AS window_end,
+       lang, score, hashtag, count(*) AS n
+FROM sp, range(1, 13) r(j)
+GROUP BY ALL
+"""
+
+TUMBLING_BATCHES_SQL = f"""
+WITH sp AS ({_scored_sql("received_at")})
+SELECT make_timestamp(CAST((floor(epoch_us(received_at) / 5000000) + 1) * 5000000 AS BIGINT)) AS batch_end,
+       lang, count(*) AS n_posts, CAST(sum(score) AS BIGINT) AS score_sum
+FROM sp GROUP BY ALL
+"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH sp AS ({SCORED_POSTS_SQL})
+SELECT lang, hashtag, count(*) AS n_posts, CAST(sum(score) AS BIGINT) AS score_sum,
+       sum(score) / count(*) AS mean_score
+FROM sp GROUP BY lang, hashtag
+"""
+
+SCORE_DISTRIBUTION_SQL = f"""
+SELECT lang, score, count(*) AS n FROM ({_post_scores_sql()}) GROUP BY lang, score
+"""
+
+KEYWORD_FILTER_SQL = f"""
+SELECT post_id, created_at, lang, text FROM posts WHERE text IS NOT NULL AND {KEYWORD_SQL}
+"""
+
+LANGUAGE_ROUTE_SQL = """
+SELECT post_id, created_at, lang, text, CASE lang WHEN 'pt' THEN 'br' ELSE lang END AS label
+FROM posts WHERE lang IN ('en', 'it', 'pt')
+"""
+
+LANGUAGE_MIX_SQL = f"""
+SELECT lang, count(*) AS n_rows, count(*) FILTER (WHERE text IS NOT NULL AND {KEYWORD_SQL}) AS n_keyword,
+       coalesce(lang IN ('en', 'it', 'pt'), false) AS routed
+FROM posts GROUP BY lang
+"""
