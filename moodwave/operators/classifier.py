@@ -19,9 +19,11 @@ from moodwave.functions.text import WORD_PIECE
 
 NUM_FEATURES = 1 << 16
 
+# Null-safe, because Spark may evaluate a filter on the model's output before
+# the caller's own null filters.
 _TOKENS_SQL = (
-    "SELECT *, concat(regexp_extract_all(lower(text), '" + WORD_PIECE + "', 0), "
-    "array(concat('__lang_', lang))) AS _tokens FROM __THIS__"
+    "SELECT *, concat(regexp_extract_all(lower(coalesce(text, '')), '" + WORD_PIECE + "', 0), "
+    "array(concat('__lang_', coalesce(lang, '')))) AS _tokens FROM __THIS__"
 )
 
 
