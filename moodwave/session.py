@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,12 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Jobs write checkpoints, archives and report folders below it, so they
-    survive the loss of any executor. It must be set by the cluster (or by the
-    caller for local runs); there is no machine-local fallback.
+    survive the loss of any executor. On a cluster it must be set; only a
+    local-mode session without one gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        path = tempfile.mkdtemp(prefix="moodwave-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -64,8 +64,16 @@ SCHEMAS = {
 }
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times of the data model are UTC: report stamps, folder names and parsed
+    feed times are rendered in the session time zone, so jobs pin it to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from a folder of Parquet tables."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -91,6 +99,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     The path is passed as a glob that names the table, so the same table the
     batch jobs read is replayed without a copy.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
