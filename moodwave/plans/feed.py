@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from moodwave.session import new_run_dir
 from moodwave.sources import feed as FD
 from moodwave.sources import tables
+from moodwave.streaming import tables as ST
+
+REPLAY = {"availableNow": True}
+
+
+def ingest_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> str:
+    """Run the streaming feed ingest over the stored feed to its end; return its output folder.
+
+    It writes the ingested posts, the quarantine (payload and reason) and the
+    delete notices as separate tables, with a checkpoint for restarts.
+    """
+    run = new_run_dir(spark, "feed-ingest")
+    feed = tables.stream_table(spark, data_dir, "feed_messages", max_files_per_trigger)
+    ST.start_feed_ingest(feed, f"{run}/out", f"{run}/checkpoint", REPLAY).awaitTermination()
+    return f"{run}/out"
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post rows parsed from the feed, one per post id (first delivery)."""
-    return FD.ingest(tables.feed_messages(spark, data_dir))
+    """Post rows parsed from the feed, one per post id (first delivery), ingested as a stream."""
+    return ST.read_ingested(spark, ingest_feed_stream(spark, data_dir))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable messages with the reason; the full rows, payload included, are
-    also written to a quarantine table under the shared folder."""
-    bad = FD.quarantine(FD.parse(tables.feed_messages(spark, data_dir)))
-    path = new_run_dir(spark, "feed-quarantine")
-    bad.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select("msg_id", "arrived_at", "reason")
+    """Unusable messages with the reason; the quarantine table also keeps the payload."""
+    return ST.read_quarantine(spark, ingest_feed_stream(spark, data_dir)).select("msg_id", "arrived_at", "reason")
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = FD.parse(tables.feed_messages(spark, data_dir))
-    posts = FD.first_delivery(FD.posts_of(parsed))
-    return FD.apply_deletes(posts, FD.deleted_ids(parsed))
+    """Ingested posts minus those named by a delete notice, whether it came before or after."""
+    return ST.read_current_posts(spark, ingest_feed_stream(spark, data_dir))
 
 
 def json_infer_scan(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:

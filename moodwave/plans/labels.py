@@ -16,6 +16,7 @@ from moodwave.operators import versions as V
 from moodwave.plans.common import lexicon_sets
 from moodwave.session import new_run_dir
 from moodwave.sources import tables
+from moodwave.streaming import tables as ST
 
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,11 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.latest_versions(tables.posts(spark, data_dir))
+    """The current-state posts table: the posts stream merged batch by batch, latest arrival winning."""
+    run = new_run_dir(spark, "latest-posts")
+    ST.start_latest_versions(tables.stream_table(spark, data_dir, "posts"), f"{run}/table", f"{run}/checkpoint",
+                             {"availableNow": True}).awaitTermination()
+    return ST.read_latest_versions(spark, f"{run}/table")
 
 
 def labelled_posts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:

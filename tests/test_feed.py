@@ -51,3 +51,49 @@ def test_delete_notices_apply_whenever_they_arrive(spark):
     parsed = FD.parse(_feed(spark))
     kept = FD.apply_deletes(FD.first_delivery(FD.posts_of(parsed)), FD.deleted_ids(parsed))
     assert sorted(r["post_id"] for r in kept.collect()) == [5, 9]
+
+
+def test_streaming_ingest_equals_batch_and_restarts(spark, tmp_path):
+    """Messages arrive in two files; the second run resumes from the checkpoint.
+    The delete notice for post 5 arrives before the post's redelivery."""
+    from pyspark.sql import functions as F
+
+    from moodwave.streaming import tables as ST
+
+    feed = _feed(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    late = [(15, 0, T, '{"delete": {"status": {"id": 5}}}'), (16, 0, T, GOOD % "5")]
+    feed.where(F.col("msg_id") <= 7).write.parquet(f"{src}/a")
+    for part in ("a", "b"):
+        if part == "b":
+            feed.where(F.col("msg_id") > 7).unionByName(
+                spark.createDataFrame(late, tables.FEED_MESSAGES)).write.parquet(f"{src}/b")
+        stream = spark.readStream.schema(tables.FEED_MESSAGES).parquet(f"{src}/*")
+        ST.start_feed_ingest(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+    batch = FD.ingest(feed)
+    got = ST.read_ingested(spark, out)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert sorted(r["post_id"] for r in ST.read_current_posts(spark, out).collect()) == [9]
+    reasons = {r["msg_id"]: r["reason"] for r in ST.read_quarantine(spark, out).collect()}
+    assert reasons == {m: k for m, _, k in MESSAGES if k not in ("post", "delete", "limit")}
+
+
+def test_latest_version_stream_merge(spark, tmp_path):
+    import datetime as dt2
+
+    from moodwave.operators.versions import latest_versions
+    from moodwave.streaming import tables as ST
+
+    def row(pid, sec, text):
+        return (pid, T, T + dt2.timedelta(seconds=sec), "en", text, 1, None, None, None, None, None)
+
+    runs = [[row(1, 5, "b"), row(2, 1, "x")], [row(1, 2, "older"), row(1, 9, "newest")], [row(2, 1, "x"), row(3, 0, "y")]]
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, tables.POSTS).write.parquet(f"{src}/{i}")
+        stream = spark.readStream.schema(tables.POSTS).parquet(f"{src}/*")
+        ST.start_latest_versions(stream, table, ckpt, {"availableNow": True}).awaitTermination()
+    got = {r["post_id"]: r["text"] for r in ST.read_latest_versions(spark, table).collect()}
+    assert got == {1: "newest", 2: "x", 3: "y"}
+    every = spark.createDataFrame([r for rows in runs for r in rows], tables.POSTS)
+    assert latest_versions(every).count() == 3
