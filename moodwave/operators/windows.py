@@ -16,14 +16,33 @@ from moodwave.config import DEFAULT, JobConfig
 
 
 def sliding_counts(scored: DataFrame, cfg: JobConfig = DEFAULT, time_col: str = "created_at",
-                   keys: tuple[str, ...] = ()) -> DataFrame:
-    """(window, *keys, lang, score, hashtag, n): posts per group and sliding window.
+                   keys: tuple[str, ...] = (), group: tuple[str, ...] = ("score", "hashtag")) -> DataFrame:
+    """(window, *keys, lang, *group, n): rows per group and sliding window.
 
     The `window` struct is kept so a streaming caller can aggregate it again in
     append mode; `with_window_end` turns it into the window_end column.
+
+    On a batch input the rows are first counted per slide-long pane (a
+    tumbling window: no expansion), and only the pane groups are expanded into
+    the windows that contain them. A burst of posts sharing a pane, language
+    and group is thus one row before the expansion instead of one per post per
+    window. Streams use Spark's sliding window directly, which the state store
+    and watermark understand.
     """
-    w = F.window(time_col, cfg.window, cfg.slide)
-    return scored.groupBy(w.alias("window"), *keys, "lang", "score", "hashtag").agg(F.count("*").alias("n"))
+    by = [*keys, "lang", *group]
+    if scored.isStreaming or cfg.window_seconds % cfg.slide_seconds:
+        w = F.window(time_col, cfg.window, cfg.slide)
+        return scored.groupBy(w.alias("window"), *by).agg(F.count("*").alias("n"))
+    panes = scored.groupBy(F.window(time_col, cfg.slide).getField("end").alias("_pane_end"), *by).agg(
+        F.count("*").alias("_c"))
+    offsets = F.explode(F.sequence(F.lit(0), F.lit((cfg.windows_per_row - 1) * cfg.slide_seconds),
+                                   F.lit(cfg.slide_seconds)))
+    expanded = panes.select("*", offsets.alias("_offset")).select(
+        F.timestamp_add("SECOND", F.col("_offset"), F.col("_pane_end")).alias("_end"), *by, "_c")
+    counts = expanded.groupBy("_end", *by).agg(F.sum("_c").alias("n"))
+    window = F.struct(F.timestamp_add("SECOND", F.lit(-cfg.window_seconds), F.col("_end")).alias("start"),
+                      F.col("_end").alias("end"))
+    return counts.select(window.alias("window"), *by, "n")
 
 
 def summarize(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
