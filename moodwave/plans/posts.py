@@ -15,7 +15,7 @@ from moodwave.functions import hashtags as H
 from moodwave.functions import text as X
 from moodwave.operators import lexicon_join as LJ
 from moodwave.operators import posts as P
-from moodwave.plans.common import lexicon, lexicon_sets
+from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon, lexicon_sets
 from moodwave.sources import tables
 
 
@@ -140,3 +140,120 @@ def score_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word lists as (lang, kind, word); reference SQL: plans.common.LEXICON_SCAN_SQL."""
     return lexicon(spark, data_dir)
+
+
+# Reference SQL (DuckDB) for the per-post jobs, over the tables registered as
+# views under their names. Token lists use DuckDB's list functions; per-language
+# word lists are joined as lists.
+
+ROUTED_WORDS_CTE = r"""
+lex AS (""" + LEXICON_SCAN_SQL + r"""),
+lists AS (
+  SELECT lang,
+         coalesce(list(word) FILTER (WHERE kind = 'stop'), []) AS stops,
+         coalesce(list(word) FILTER (WHERE kind = 'pos'), []) AS pos,
+         coalesce(list(word) FILTER (WHERE kind = 'neg'), []) AS neg
+  FROM lex GROUP BY lang
+),
+routed AS (
+  SELECT p.post_id, p.created_at, p.lang, p.text,
+         list_filter([lower(t) FOR t IN string_split(p.text, ' ') IF regexp_full_match(lower(t), '[a-z]+')],
+                     lambda w: NOT list_contains(coalesce(l.stops, []), w)) AS words,
+         coalesce(l.pos, []) AS pos, coalesce(l.neg, []) AS neg
+  FROM posts p LEFT JOIN lists l ON p.lang = l.lang
+  WHERE p.text IS NOT NULL AND p.lang IN ('en', 'it', 'pt')
+),
+scored AS (
+  SELECT *, CAST(coalesce(list_sum(list_transform(words, lambda w:
+              CASE WHEN list_contains(pos, w) THEN 1 WHEN list_contains(neg, w) THEN -1 ELSE 0 END)), 0)
+              AS INTEGER) AS score
+  FROM routed
+)"""
+
+TOKENIZE_SQL = "SELECT post_id, string_split(text, ' ') AS tokens FROM posts WHERE text IS NOT NULL"
+
+PROJECT_TEXT_SQL = ("SELECT post_id, lang, text, string_split(text, ' ') AS tokens "
+                    "FROM posts WHERE text IS NOT NULL")
+
+LOWERCASE_TOKENS_SQL = ("SELECT post_id, [lower(t) FOR t IN string_split(text, ' ')] AS tokens "
+                        "FROM posts WHERE text IS NOT NULL")
+
+ALPHABETIC_TOKENS_SQL = ("SELECT post_id, [t FOR t IN string_split(text, ' ') IF regexp_full_match(t, '[a-z]+')] "
+                         "AS tokens FROM posts WHERE text IS NOT NULL")
+
+EXTRACT_WORDS_SQL = ("SELECT post_id, [lower(t) FOR t IN string_split(text, ' ') "
+                     "IF regexp_full_match(lower(t), '[a-z]+')] AS words FROM posts WHERE text IS NOT NULL")
+
+EXTRACT_HASHTAGS_SQL = ("SELECT post_id, [t FOR t IN string_split(text, ' ') IF starts_with(t, '#')] AS hashtags "
+                        "FROM posts WHERE text IS NOT NULL")
+
+STRIP_NEWLINES_SQL = "SELECT post_id, replace(text, chr(10), '') AS text FROM posts"
+
+TEXT_PREVIEW_SQL = "SELECT post_id, left(split_part(text, chr(10), 1), 144) || '...' AS preview FROM posts"
+
+FORMAT_REPORT_TIME_SQL = ("SELECT post_id, created_at, strftime(created_at, '%y-%m-%d %I:%M:%S') AS report_time "
+                          "FROM posts")
+
+MEANINGFUL_WORDS_SQL = "WITH " + ROUTED_WORDS_CTE + "\nSELECT post_id, lang, words FROM routed"
+
+NONEMPTY_FILTER_SQL = "WITH " + ROUTED_WORDS_CTE + "\nSELECT post_id, lang, words FROM routed WHERE len(words) > 0"
+
+SCORE_POSTS_SQL = "WITH " + ROUTED_WORDS_CTE + "\nSELECT post_id, lang, score FROM scored"
+
+NONNEUTRAL_FILTER_SQL = "WITH " + ROUTED_WORDS_CTE + "\nSELECT post_id, lang, score FROM scored WHERE score <> 0"
+
+SCORED_PREVIEW_SQL = "WITH " + ROUTED_WORDS_CTE + r"""
+SELECT post_id, score, CAST(sign(score) AS INTEGER) AS polarity,
+       printf('[ %2d ] ', score) || left(split_part(text, chr(10), 1), 144) || '...' AS line
+FROM scored"""
+
+WORD_POLARITY_SQL = "WITH " + ROUTED_WORDS_CTE + r"""
+SELECT DISTINCT lang, w AS word,
+       CAST(CASE WHEN list_contains(pos, w) THEN 1 WHEN list_contains(neg, w) THEN -1 ELSE 0 END AS INTEGER) AS polarity
+FROM (SELECT lang, pos, neg, unnest(words) AS w FROM routed)"""
+
+HASHTAG_FREQUENCY_SQL = r"""
+WITH p AS (SELECT row_number() OVER () AS rid, post_id, text FROM posts WHERE text IS NOT NULL),
+tok AS (
+  SELECT rid, post_id, t.tok, t.pos
+  FROM p, LATERAL (SELECT unnest([x FOR x IN string_split(p.text, ' ') IF starts_with(x, '#')]) AS tok,
+                          generate_subscripts([x FOR x IN string_split(p.text, ' ') IF starts_with(x, '#')], 1) AS pos) t
+)
+SELECT post_id, tok AS hashtag, CAST(count(*) AS INTEGER) AS n, CAST(min(pos) - 1 AS INTEGER) AS first_pos
+FROM tok GROUP BY rid, post_id, tok
+"""
+
+DOMINANT_HASHTAG_SQL = r"""
+WITH f AS (""" + HASHTAG_FREQUENCY_SQL.replace(
+    "SELECT post_id, tok AS hashtag", "SELECT rid, post_id, tok AS hashtag") + r"""),
+p AS (SELECT row_number() OVER () AS rid, post_id FROM posts WHERE text IS NOT NULL),
+dom AS (
+  SELECT rid, arg_min(hashtag, first_pos) AS hashtag
+  FROM (SELECT *, max(n) OVER (PARTITION BY rid) AS top FROM f) WHERE n = top GROUP BY rid
+)
+SELECT p.post_id, dom.hashtag FROM p LEFT JOIN dom USING (rid)
+"""
+
+HAS_HASHTAG_FILTER_SQL = r"""
+SELECT post_id, lang, hashtag FROM (""" + DOMINANT_HASHTAG_SQL.replace(
+    "SELECT p.post_id, dom.hashtag FROM p LEFT JOIN dom USING (rid)",
+    "SELECT p.post_id, p.lang, dom.hashtag FROM p LEFT JOIN dom USING (rid)").replace(
+    "p AS (SELECT row_number() OVER () AS rid, post_id FROM posts",
+    "p AS (SELECT row_number() OVER () AS rid, post_id, lang FROM posts") + r""") WHERE hashtag IS NOT NULL
+"""
+
+SCORE_HASHTAG_PROJECTION_SQL = "WITH " + ROUTED_WORDS_CTE + r""",
+tagged AS (
+  SELECT row_number() OVER () AS rid, post_id, created_at, lang, score,
+         [x FOR x IN string_split(text, ' ') IF starts_with(x, '#')] AS tags
+  FROM scored
+),
+f AS (
+  SELECT rid, tag, count(*) AS n, min(pos) AS first_pos
+  FROM (SELECT rid, unnest(tags) AS tag, generate_subscripts(tags, 1) AS pos FROM tagged) GROUP BY rid, tag
+),
+dom AS (
+  SELECT rid, arg_min(tag, first_pos) AS hashtag
+  FROM (SELECT *, max(n) OVER (PARTITION BY rid) AS top FROM f) WHERE n = top GROUP BY rid
+)
+SELECT post_id, created_at, lang, score, dom.hashtag FROM tagged LEFT JOIN dom USING (rid)"""

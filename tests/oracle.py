@@ -17,13 +17,15 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _fmt(v) -> str:
-    if v is None or (not isinstance(v, (list, tuple, dict)) and pd.isna(v)):
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return "[" + ", ".join(_fmt(x) for x in v) + "]"
+    if v is None or pd.isna(v):
         return "null"
     if isinstance(v, float):
         return str(int(v)) if v.is_integer() else f"{v:.9g}"
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    return str(v)
+    return repr(v) if isinstance(v, str) else str(v)
 
 
 def _norm(df: pd.DataFrame) -> pd.DataFrame:

@@ -20,6 +20,28 @@ CASES = {
     "hashtag_sentiment": (insights.hashtag_sentiment, summary.HASHTAG_SENTIMENT_SQL),
     "score_distribution": (insights.score_distribution, summary.SCORE_DISTRIBUTION_SQL),
     "label_consensus": (labels.label_consensus, labels.LABEL_CONSENSUS_SQL),
+    "tokenize": (posts.tokenize, posts.TOKENIZE_SQL),
+    "project_text": (posts.project_text, posts.PROJECT_TEXT_SQL),
+    "lowercase_tokens": (posts.lowercase_tokens, posts.LOWERCASE_TOKENS_SQL),
+    "alphabetic_tokens": (posts.alphabetic_tokens, posts.ALPHABETIC_TOKENS_SQL),
+    "extract_words": (posts.extract_words, posts.EXTRACT_WORDS_SQL),
+    "extract_hashtags": (posts.extract_hashtags, posts.EXTRACT_HASHTAGS_SQL),
+    "strip_newlines": (posts.strip_newlines, posts.STRIP_NEWLINES_SQL),
+    "text_preview": (posts.text_preview, posts.TEXT_PREVIEW_SQL),
+    "format_report_time": (posts.format_report_time, posts.FORMAT_REPORT_TIME_SQL),
+    "meaningful_words": (posts.meaningful_words, posts.MEANINGFUL_WORDS_SQL),
+    "remove_stop_words": (posts.remove_stop_words, posts.MEANINGFUL_WORDS_SQL),
+    "remove_stop_words_table": (posts.remove_stop_words_table, posts.MEANINGFUL_WORDS_SQL),
+    "nonempty_filter": (posts.nonempty_filter, posts.NONEMPTY_FILTER_SQL),
+    "score_posts": (posts.score_posts, posts.SCORE_POSTS_SQL),
+    "score_posts_table": (posts.score_posts_table, posts.SCORE_POSTS_SQL),
+    "nonneutral_filter": (posts.nonneutral_filter, posts.NONNEUTRAL_FILTER_SQL),
+    "scored_preview": (posts.scored_preview, posts.SCORED_PREVIEW_SQL),
+    "word_polarity": (posts.word_polarity, posts.WORD_POLARITY_SQL),
+    "hashtag_frequency": (posts.hashtag_frequency, posts.HASHTAG_FREQUENCY_SQL),
+    "dominant_hashtag": (posts.dominant_hashtag, posts.DOMINANT_HASHTAG_SQL),
+    "has_hashtag_filter": (posts.has_hashtag_filter, posts.HAS_HASHTAG_FILTER_SQL),
+    "score_hashtag_projection": (posts.score_hashtag_projection, posts.SCORE_HASHTAG_PROJECTION_SQL),
 }
 
 
