@@ -33,16 +33,24 @@ def sliding_counts(scored: DataFrame, cfg: JobConfig = DEFAULT, time_col: str =
     if scored.isStreaming or cfg.window_seconds % cfg.slide_seconds:
         w = F.window(time_col, cfg.window, cfg.slide)
         return scored.groupBy(w.alias("window"), *by).agg(F.count("*").alias("n"))
-    panes = scored.groupBy(F.window(time_col, cfg.slide).getField("end").alias("_pane_end"), *by).agg(
-        F.count("*").alias("_c"))
+    panes = scored.groupBy(pane_end(time_col, cfg).alias("_pane_end"), *by).agg(F.count("*").alias("_c"))
+    counts = expand_panes(panes, cfg, by, ["_c"]).groupBy("window", *by).agg(F.sum("_c").alias("n"))
+    return counts
+
+
+def pane_end(time_col: str, cfg: JobConfig = DEFAULT) -> F.Column:
+    """End of the slide-long tumbling pane holding the time."""
+    return F.window(time_col, cfg.slide).getField("end")
+
+
+def expand_panes(panes: DataFrame, cfg: JobConfig, by: list[str], carry: list[str]) -> DataFrame:
+    """Each row of a `_pane_end` column, repeated once per sliding window containing
+    the pane, as a `window` struct (start, end)."""
     offsets = F.explode(F.sequence(F.lit(0), F.lit((cfg.windows_per_row - 1) * cfg.slide_seconds),
                                    F.lit(cfg.slide_seconds)))
-    expanded = panes.select("*", offsets.alias("_offset")).select(
-        F.timestamp_add("SECOND", F.col("_offset"), F.col("_pane_end")).alias("_end"), *by, "_c")
-    counts = expanded.groupBy("_end", *by).agg(F.sum("_c").alias("n"))
-    window = F.struct(F.timestamp_add("SECOND", F.lit(-cfg.window_seconds), F.col("_end")).alias("start"),
-                      F.col("_end").alias("end"))
-    return counts.select(window.alias("window"), *by, "n")
+    end = F.timestamp_add("SECOND", F.col("_offset"), F.col("_pane_end"))
+    window = F.struct(F.timestamp_add("SECOND", F.lit(-cfg.window_seconds), end).alias("start"), end.alias("end"))
+    return panes.select("*", offsets.alias("_offset")).select(window.alias("window"), *by, *carry)
 
 
 def summarize(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -19,8 +19,9 @@ from moodwave.operators import lexicon_join as LJ
 from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
 from moodwave.operators import windows as W
-from moodwave.plans.common import lexicon, lexicon_sets
-from moodwave.plans.summary import scored_posts
+from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon, lexicon_sets
+from moodwave.plans.posts import ROUTED_WORDS_CTE
+from moodwave.plans.summary import KEYWORD_SQL, scored_posts
 from moodwave.sources import tables
 from moodwave.sources.lexicon import FILE_NAME_PATTERN, lang_of_label
 
@@ -86,9 +87,7 @@ def trending_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAU
     """Per sliding window and language, the k hashtags used by the most keyword posts."""
     tags = _keyword_hashtags(spark, data_dir, cfg).select(
         "created_at", "lang", F.explode(F.array_distinct("tags")).alias("hashtag"))
-    counts = tags.groupBy(F.window("created_at", cfg.window, cfg.slide).alias("window"), "lang", "hashtag").agg(
-        F.count("*").alias("n_posts"))
-    counts = W.with_window_end(counts)
+    counts = W.with_window_end(W.sliding_counts(tags, cfg, group=("hashtag",))).withColumnRenamed("n", "n_posts")
     top = R.top_by_count(counts, ["window_end", "lang"], [F.desc("n_posts"), F.asc("hashtag")], k)
     return top.select("window_end", "lang", F.col("rank").cast("int").alias("rank"), "hashtag", "n_posts")
 
@@ -96,12 +95,14 @@ def trending_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAU
 def approx_distinct_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Distinct hashtags per sliding window and language, from a HyperLogLog++ sketch.
 
-    Each post first contributes its distinct tags; the sketch state per group
-    is fixed-size, whatever the number of posts.
+    Tags are first made distinct per 5-second pane, then each pane's tags are
+    expanded into the windows containing it; the sketch state per group is
+    fixed-size, whatever the number of posts or tags.
     """
     tags = _keyword_hashtags(spark, data_dir, cfg).select(
-        "created_at", "lang", F.explode(F.array_distinct("tags")).alias("hashtag"))
-    agg = tags.groupBy(F.window("created_at", cfg.window, cfg.slide).alias("window"), "lang").agg(
+        W.pane_end("created_at", cfg).alias("_pane_end"), "lang", F.explode("tags").alias("hashtag"))
+    windows = W.expand_panes(tags.distinct(), cfg, ["lang"], ["hashtag"])
+    agg = windows.groupBy("window", "lang").agg(
         F.approx_count_distinct("hashtag", DISTINCT_RSD).alias("approx_distinct"))
     return W.with_window_end(agg).select("window_end", "lang", "approx_distinct")
 
@@ -174,3 +175,75 @@ def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "lang", "kind", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
         "n_distinct", "n_unmatchable", "n_shadowed",
         (F.col("n_distinct") - F.col("n_unmatchable") - F.col("n_shadowed")).alias("n_effective"))
+
+
+# Reference SQL (DuckDB) for the insight jobs whose result is exact.
+
+_KEYWORD_TAGS_CTE = f"""
+kp AS (
+  SELECT row_number() OVER () AS rid, created_at, lang,
+         [x FOR x IN string_split(text, ' ') IF starts_with(x, '#')] AS tags
+  FROM posts
+  WHERE text IS NOT NULL AND lang IN ('en', 'it', 'pt') AND {KEYWORD_SQL}
+)"""
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH {_KEYWORD_TAGS_CTE},
+d AS (SELECT DISTINCT rid, created_at, lang, unnest(tags) AS hashtag FROM kp),
+w AS (
+  SELECT make_timestamp(CAST((floor(epoch_us(created_at) / 5000000) + j) * 5000000 AS BIGINT)) AS window_end,
+         lang, hashtag
+  FROM d, range(1, 13) r(j)
+),
+c AS (SELECT window_end, lang, hashtag, count(*) AS n_posts FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_end, lang ORDER BY n_posts DESC, hashtag ASC) AS rank FROM c)
+SELECT window_end, lang, CAST(rank AS INTEGER) AS rank, hashtag, n_posts FROM r WHERE rank <= 10
+"""
+
+UNKNOWN_WORD_FREQUENCY_SQL = "WITH " + ROUTED_WORDS_CTE + f""",
+kw AS (SELECT * FROM routed WHERE {KEYWORD_SQL}),
+w AS (SELECT lang, pos, neg, unnest(words) AS word FROM kw),
+c AS (SELECT lang, word, count(*) AS n FROM w
+      WHERE NOT list_contains(pos, word) AND NOT list_contains(neg, word) GROUP BY lang, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n DESC, word ASC) AS rank FROM c)
+SELECT lang, CAST(rank AS INTEGER) AS rank, word, n FROM r WHERE rank <= 50
+"""
+
+LEXICON_WORD_HITS_SQL = "WITH " + ROUTED_WORDS_CTE + f""",
+kw AS (SELECT * FROM routed WHERE {KEYWORD_SQL}),
+hits AS (SELECT lang, word, count(*) AS hits FROM (SELECT lang, unnest(words) AS word FROM kw) GROUP BY ALL),
+eff AS (
+  SELECT lang, word, CAST(max(CASE kind WHEN 'pos' THEN 1 WHEN 'neg' THEN -1 END) AS INTEGER) AS polarity
+  FROM lex
+  WHERE regexp_full_match(word, '[a-z]+') AND kind IN ('pos', 'neg')
+    AND word NOT IN (SELECT s.word FROM lex s WHERE s.lang = lex.lang AND s.kind = 'stop')
+  GROUP BY lang, word
+)
+SELECT eff.lang, eff.word, eff.polarity, CAST(coalesce(hits.hits, 0) AS BIGINT) AS hits
+FROM eff LEFT JOIN hits USING (lang, word)
+"""
+
+LEXICON_AUDIT_SQL = f"""
+WITH lex AS ({LEXICON_SCAN_SQL}),
+lines AS (
+  SELECT CASE WHEN regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\\.dat$', 2) = 'br' THEN 'pt'
+              ELSE regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\\.dat$', 2) END AS lang,
+         regexp_extract(file_name, '^(stop|pos|neg)-words-(.+)\\.dat$', 1) AS kind, count(*) AS n_lines
+  FROM word_lists WHERE regexp_matches(file_name, '^(stop|pos|neg)-words-(.+)\\.dat$') GROUP BY ALL
+),
+flags AS (
+  SELECT l.*, regexp_full_match(l.word, '[a-z]+') AS matchable,
+         EXISTS (SELECT 1 FROM lex s WHERE s.lang = l.lang AND s.word = l.word AND s.kind = 'stop') AS is_stop,
+         EXISTS (SELECT 1 FROM lex s WHERE s.lang = l.lang AND s.word = l.word AND s.kind = 'pos') AS is_pos
+  FROM lex l
+),
+agg AS (
+  SELECT lang, kind, count(*) AS n_distinct,
+         count(*) FILTER (WHERE NOT matchable) AS n_unmatchable,
+         count(*) FILTER (WHERE matchable AND ((kind <> 'stop' AND is_stop) OR (kind = 'neg' AND is_pos))) AS n_shadowed
+  FROM flags GROUP BY lang, kind
+)
+SELECT agg.lang, agg.kind, CAST(coalesce(lines.n_lines, 0) AS BIGINT) AS n_lines, n_distinct, n_unmatchable,
+       n_shadowed, n_distinct - n_unmatchable - n_shadowed AS n_effective
+FROM agg LEFT JOIN lines USING (lang, kind)
+"""

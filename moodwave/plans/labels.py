@@ -114,3 +114,18 @@ SELECT agg.post_id, CAST(agg.n_votes AS BIGINT) AS n_votes,
        CASE WHEN win.n_winners = 1 THEN agg.top / agg.n_votes END AS agreement
 FROM agg LEFT JOIN win USING (post_id)
 """
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH v AS (
+  SELECT post_id, annotator_id, polarity AS vote FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id, annotator_id
+                                 ORDER BY labeled_at DESC, polarity DESC) AS rn
+    FROM post_labels WHERE polarity IS NOT NULL)
+  WHERE rn = 1
+),
+c AS ({LABEL_CONSENSUS_SQL})
+SELECT v.annotator_id, count(*) AS n_votes,
+       count(*) FILTER (WHERE c.consensus IS NOT NULL AND c.consensus = v.vote) AS n_agree,
+       count(*) FILTER (WHERE c.consensus IS NOT NULL AND c.consensus = v.vote) / count(*) AS rate
+FROM v LEFT JOIN c USING (post_id) GROUP BY v.annotator_id
+"""

@@ -232,3 +232,62 @@ SELECT lang, count(*) AS n_rows, count(*) FILTER (WHERE text IS NOT NULL AND {KE
        coalesce(lang IN ('en', 'it', 'pt'), false) AS routed
 FROM posts GROUP BY lang
 """
+
+WINDOW_GROUP_COUNT_SQL = f"SELECT window_end, lang, n_groups FROM ({SENTIMENT_SUMMARY_SQL})"
+
+WINDOW_SCORE_SUM_SQL = f"SELECT window_end, lang, score_sum FROM ({SENTIMENT_SUMMARY_SQL})"
+
+SUMMARY_PER_KEYWORD_SQL = f"""
+SELECT 'COVID' AS keyword, window_end, lang, n_groups, score_sum, n_posts, weighted_score_sum
+FROM ({SENTIMENT_SUMMARY_SQL})
+"""
+
+RANK_BY_COUNT_SQL = f"""
+SELECT window_end, lang, score, hashtag, n,
+       CAST(row_number() OVER (PARTITION BY window_end, lang ORDER BY n DESC, score DESC, hashtag ASC) AS INTEGER)
+         AS rank
+FROM ({SLIDING_COUNTS_SQL})
+"""
+
+TOP_K_SQL = f"""
+SELECT * FROM ({RANK_BY_COUNT_SQL}) WHERE rank <= CASE lang WHEN 'en' THEN 100 ELSE 10 END
+"""
+
+WINDOW_TOP_K_REPORT_SQL = f"""
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY window_end, lang) AS total FROM ({RANK_BY_COUNT_SQL}))
+SELECT window_end, lang, 0 AS line_no,
+       printf('%s in last 1 min. (%d total):',
+              CASE lang WHEN 'en' THEN 'English' WHEN 'it' THEN 'Italian sentiment'
+                        ELSE 'Brazilian sentiment' END, total) AS line
+FROM r WHERE rank = 1
+UNION ALL
+SELECT window_end, lang, rank AS line_no, printf('Score: %d ( %d tweets) - Hashtag: %s', score, n, hashtag) AS line
+FROM r WHERE rank <= CASE lang WHEN 'en' THEN 100 ELSE 10 END
+"""
+
+DOUBLED_PROJECTION_SQL = f"""
+SELECT window_end, lang, hashtag, CAST(2 * score AS INTEGER) AS score_doubled,
+       strftime(window_end, '%y-%m-%d %I:%M:%S') AS report_time, CAST(2 * n AS BIGINT) AS n_doubled
+FROM ({SLIDING_COUNTS_SQL})
+"""
+
+SUMMARY_REPORT_LINES_SQL = f"""
+SELECT CASE lang WHEN 'pt' THEN 'br' ELSE lang END AS label, window_end,
+       printf('####%s; %s; %d;%d', CASE lang WHEN 'pt' THEN 'br' ELSE lang END,
+              strftime(window_end, '%y-%m-%d %I:%M:%S'), n_groups, score_sum) AS line
+FROM ({SENTIMENT_SUMMARY_SQL})
+"""
+
+WINDOW_RESULTS_TEXT_SQL = f"""
+SELECT CASE lang WHEN 'pt' THEN 'br' ELSE lang END AS label, window_end,
+       printf('(%d,(%d,%s))', n, score, hashtag) AS line
+FROM ({SLIDING_COUNTS_SQL})
+"""
+
+SKIP_EMPTY_WINDOWS_SQL = f"""
+WITH s AS ({SENTIMENT_SUMMARY_SQL}),
+span AS (SELECT lang, min(window_end) AS lo, max(window_end) AS hi FROM s GROUP BY lang),
+grid AS (SELECT lang, unnest(generate_series(lo, hi, INTERVAL 5 SECOND)) AS window_end FROM span)
+SELECT lang, window_end FROM grid
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.lang = grid.lang AND s.window_end = grid.window_end)
+"""

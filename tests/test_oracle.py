@@ -42,6 +42,20 @@ CASES = {
     "dominant_hashtag": (posts.dominant_hashtag, posts.DOMINANT_HASHTAG_SQL),
     "has_hashtag_filter": (posts.has_hashtag_filter, posts.HAS_HASHTAG_FILTER_SQL),
     "score_hashtag_projection": (posts.score_hashtag_projection, posts.SCORE_HASHTAG_PROJECTION_SQL),
+    "window_group_count": (summary.window_group_count, summary.WINDOW_GROUP_COUNT_SQL),
+    "window_score_sum": (summary.window_score_sum, summary.WINDOW_SCORE_SUM_SQL),
+    "summary_per_keyword": (summary.summary_per_keyword, summary.SUMMARY_PER_KEYWORD_SQL),
+    "rank_by_count": (summary.rank_by_count, summary.RANK_BY_COUNT_SQL),
+    "top_k": (summary.top_k, summary.TOP_K_SQL),
+    "window_top_k_report": (summary.window_top_k_report, summary.WINDOW_TOP_K_REPORT_SQL),
+    "doubled_projection": (summary.doubled_projection, summary.DOUBLED_PROJECTION_SQL),
+    "summary_report_lines": (summary.summary_report_lines, summary.SUMMARY_REPORT_LINES_SQL),
+    "skip_empty_windows": (summary.skip_empty_windows, summary.SKIP_EMPTY_WINDOWS_SQL),
+    "trending_hashtags": (insights.trending_hashtags, insights.TRENDING_HASHTAGS_SQL),
+    "unknown_word_frequency": (insights.unknown_word_frequency, insights.UNKNOWN_WORD_FREQUENCY_SQL),
+    "lexicon_word_hits": (insights.lexicon_word_hits, insights.LEXICON_WORD_HITS_SQL),
+    "lexicon_audit": (insights.lexicon_audit, insights.LEXICON_AUDIT_SQL),
+    "annotator_agreement": (labels.annotator_agreement, labels.ANNOTATOR_AGREEMENT_SQL),
 }
 
 
