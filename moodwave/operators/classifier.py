@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodwave.functions.text import WORD_PIECE
 
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 # Null-safe, because Spark may evaluate a filter on the model's output before
 # the caller's own null filters.
@@ -33,7 +33,7 @@ def pipeline() -> Pipeline:
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=NUM_FEATURES),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                            probabilityCol="_probability", rawPredictionCol="_raw",
-                           family="multinomial", maxIter=100, regParam=0.001),
+                           family="multinomial", maxIter=20, regParam=0.001),
     ])
 
 

@@ -39,8 +39,11 @@ def post_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_posts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Latest version of routed posts that carry a hand consensus label: (post_id, lang, text, consensus)."""
     cons = label_consensus(spark, data_dir).where(F.col("consensus").isNotNull()).select("post_id", "consensus")
-    latest = P.routed_posts(V.latest_versions(tables.posts(spark, data_dir).select(
-        "post_id", "received_at", "lang", "text")), cfg)
+    # Labels cover a few percent of posts: keep only labelled posts before the
+    # latest-version aggregate, so it never sorts the whole feed.
+    labelled = tables.posts(spark, data_dir).select("post_id", "received_at", "lang", "text").join(
+        cons.select("post_id"), "post_id", "left_semi")
+    latest = P.routed_posts(V.latest_versions(labelled), cfg)
     return latest.join(cons, "post_id").select("post_id", "lang", "text", "consensus")
 
 

@@ -66,7 +66,8 @@ def summary_per_keyword(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
 
 def summary_deduplicated(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The summary over the latest version of each post instead of every delivery."""
-    latest = V.latest_versions(tables.posts(spark, data_dir))
+    posts = tables.posts(spark, data_dir).select("post_id", "created_at", "received_at", "lang", "text")
+    latest = V.latest_versions(posts)
     return W.sentiment_summary(P.scored_posts(latest, lexicon_sets(spark, data_dir), cfg), cfg)
 
 
