@@ -8,7 +8,7 @@ the live jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwave.config import DEFAULT, JobConfig
@@ -70,32 +70,6 @@ def feed_sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobCo
 
 
 def late_rows_dropped(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Per language: scored posts that a live run (5-second arrival batches,
-    watermark delay D) leaves out of some or all of their windows.
-
-    The watermark during arrival batch b is the largest created_at of all posts
-    received in earlier batches, minus D; a post's window is closed when its end
-    is at or before that. Per-batch maxima are one row per batch, so the running
-    maximum over them is bounded by the time span, not by the data.
-    """
-    posts = tables.posts(spark, data_dir)
-    slide_us = cfg.slide_seconds * 1_000_000
-    batch = F.floor(F.unix_micros("received_at") / slide_us)
-    per_batch = posts.groupBy(batch.alias("batch")).agg(F.max("created_at").alias("batch_max"))
-    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.unix_micros(F.max("batch_max").over(before))
-                                       - cfg.watermark_seconds * 1_000_000).alias("wm_us"))
-    scored = P.scored_posts(posts, lexicon_sets(spark, data_dir), cfg, time_col="received_at")
-    # Window ends of a post: (floor(t / slide) + j) * slide for j = 1 .. windows_per_row.
-    first_end = (F.floor(F.unix_micros("created_at") / slide_us) + 1) * slide_us
-    n = cfg.windows_per_row
-    closed = F.when(F.col("wm_us").isNull(), 0).otherwise(
-        F.least(F.lit(n), F.greatest(F.lit(0), F.floor((F.col("wm_us") - F.col("first_end")) / slide_us) + 1)))
-    rows = scored.select("lang", batch.alias("batch"), first_end.alias("first_end")).join(marks, "batch", "left")
-    rows = rows.select("lang", closed.cast("int").alias("closed"))
-    return rows.groupBy("lang").agg(
-        F.count("*").alias("n_scored"),
-        F.count(F.when(F.col("closed") > 0, 1)).alias("n_late"),
-        F.count(F.when(F.col("closed") == n, 1)).alias("n_dropped_entirely"),
-        F.sum("closed").cast("bigint").alias("n_window_slots_dropped"),
-    )
+    """Per language: scored posts that the live job (one micro-batch per 5-second
+    arrival bucket, watermark delay D) leaves out of some or all of their windows."""
+    return SS.late_row_report(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg)

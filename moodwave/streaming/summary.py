@@ -16,7 +16,7 @@ and no repeats. Report lines are written in one folder per language label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,3 +73,36 @@ def read_rows(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFram
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.text(f"{out_dir}/lines").select("label", F.col("value").alias("line"))
+
+
+def late_row_report(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per language, how a live run with one micro-batch per slide-long arrival
+    bucket treats late posts: scored posts, posts left out of at least one
+    window, posts left out of all windows, and window slots lost.
+
+    Spark judges the rows of a micro-batch against the watermark of the
+    previous batch (the one used to close windows then), so rows arriving in
+    bucket k are late for windows ending at or before M - D, with M the largest
+    created_at received in buckets up to k - 2. The per-bucket maxima are one
+    row per bucket, so the running maximum is bounded by the time span, not by
+    the data.
+    """
+    slide_us = cfg.slide_seconds * 1_000_000
+    bucket = F.floor(F.unix_micros("received_at") / slide_us)
+    per_bucket = posts.groupBy(bucket.alias("bucket")).agg(F.max("created_at").alias("bucket_max"))
+    upto_two_before = Window.orderBy("bucket").rangeBetween(Window.unboundedPreceding, -2)
+    marks = per_bucket.select("bucket", (F.unix_micros(F.max("bucket_max").over(upto_two_before))
+                                         - cfg.watermark_seconds * 1_000_000).alias("late_us"))
+    scored = P.scored_posts(posts, sets, cfg, time_col="received_at")
+    # The windows of a post end at first_end + j * slide for j = 0 .. windows_per_row - 1.
+    first_end = (F.floor(F.unix_micros("created_at") / slide_us) + 1) * slide_us
+    n = cfg.windows_per_row
+    rows = scored.select("lang", bucket.alias("bucket"), first_end.alias("first_end")).join(marks, "bucket", "left")
+    closed = F.when(F.col("late_us").isNull(), 0).otherwise(
+        F.least(F.lit(n), F.greatest(F.lit(0), F.floor((F.col("late_us") - F.col("first_end")) / slide_us) + 1)))
+    return rows.select("lang", closed.cast("int").alias("closed")).groupBy("lang").agg(
+        F.count("*").alias("n_scored"),
+        F.count(F.when(F.col("closed") > 0, 1)).alias("n_late"),
+        F.count(F.when(F.col("closed") == n, 1)).alias("n_dropped_entirely"),
+        F.sum("closed").cast("bigint").alias("n_window_slots_dropped"),
+    )

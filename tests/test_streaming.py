@@ -154,3 +154,36 @@ def test_batch_scoring_plan_is_narrow_and_jvm_only(spark, sf001):
     scan = plan[plan.index("PushedFilters: "):]
     assert scan.startswith("PushedFilters: [In(lang, [en,it,pt])") and "IsNotNull(text)" in scan
     assert "ReadSchema: struct<post_id:bigint,created_at:timestamp,lang:string,text:string>" in plan
+
+
+def test_late_row_report_matches_a_live_run(spark, sets, tmp_path):
+    """Posts arrive in consecutive 5-second buckets, one micro-batch each, some
+    created well before they arrive (made-up rows). The window slots the report
+    says are lost are exactly those missing from the stream's counts."""
+    cfg = JobConfig(keywords=(), watermark_seconds=10)
+    # (post_id, created seconds, received seconds)
+    arrivals = [(1, 100, 101), (2, 120, 106), (3, 131, 112), (4, 60, 117), (5, 140, 121), (6, 95, 126),
+                (7, 150, 131), (8, 149, 136), (9, 30, 141), (10, 160, 146)]
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    rows = []
+    for i, (pid, created, received) in enumerate(arrivals + [(-1, 100_000, 151)]):
+        lang, text = ("xx", "") if pid < 0 else ("en", "good #A")
+        row = (pid, T0 + dt.timedelta(seconds=created), T0 + dt.timedelta(seconds=received), lang, text,
+               1, None, None, None, None, None)
+        rows.append(row)
+        path = str(tmp_path / f"stage{i}")
+        spark.createDataFrame([row], tables.POSTS).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(path, part), os.path.join(src, f"b{i:03d}.parquet"))
+        os.utime(os.path.join(src, f"b{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    SS.start(SS.counts_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY,
+             with_lines=False).awaitTermination()
+    emitted = SS.read_rows(spark, out, W.COUNT_COLUMNS).agg(F.sum("n")).first()[0]
+    report = SS.late_row_report(spark.createDataFrame(rows, tables.POSTS), sets, cfg).collect()
+    assert len(report) == 1
+    r = report[0]
+    assert r["n_scored"] == len(arrivals)
+    assert r["n_window_slots_dropped"] > 0 and r["n_dropped_entirely"] >= 1
+    assert emitted == 12 * r["n_scored"] - r["n_window_slots_dropped"]
