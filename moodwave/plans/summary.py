@@ -107,8 +107,8 @@ def window_results_text(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     """Every window's count rows saved as text, one folder per label and window end, read back."""
     out = new_run_dir(spark, "window-results")
     TS.write_partitioned_lines(R.window_result_lines(sliding_counts(spark, data_dir, cfg), cfg),
-                               out, ["label", "window_end"])
-    return TS.read_partitioned_lines(spark, out, {"label": "string", "window_end": "timestamp"})
+                               out, ["label", "window_end"], encoded=True)
+    return TS.read_partitioned_lines(spark, out, {"label": "string", "window_end": "timestamp"}, encoded=True)
 
 
 # Reference SQL (DuckDB) for these jobs, over the tables registered as views

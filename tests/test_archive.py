@@ -50,3 +50,13 @@ def test_batch_dump_lines_parse_back(spark, odd):
     bad = dump.join(posts.select(F.window("received_at", "5 seconds").end.alias("batch_end")).distinct(),
                     "batch_end", "left_anti")
     assert bad.count() == 0
+
+
+def test_partitioned_lines_keep_line_breaks(spark, tmp_path):
+    from moodwave.sinks import text as TS
+    # Made-up lines holding line breaks and percent signs.
+    lines = ["(1,(2,#a\n))", "(1,(2,#b\r\n))", "%0A literal", "%25 and % and %\n", "plain"]
+    df = spark.createDataFrame([("en", x) for x in lines], "label string, line string")
+    TS.write_partitioned_lines(df, str(tmp_path / "out"), ["label"], encoded=True)
+    back = TS.read_partitioned_lines(spark, str(tmp_path / "out"), {"label": "string"}, encoded=True)
+    assert sorted(r["line"] for r in back.collect()) == sorted(lines)
