@@ -86,13 +86,20 @@ class LexiconSets:
                 arms.append(f"WHEN {lang} = '{_sql_str(code)}' THEN {branch}")
         return f"CASE {' '.join(arms)} ELSE {default} END" if arms else default
 
+    def _expr(self, key: tuple, build) -> Column:
+        """The parsed expression for key, parsed once: the SQL text can be long."""
+        if key not in self._cache:
+            self._cache[key] = F.expr(build())
+        return self._cache[key]
+
     def polarity(self, lang: str, word: str) -> Column:
         """+1 if the word is positive, else -1 if negative, else 0 (stop words not considered).
 
         lang and word are column names.
         """
         lang, word = _ident(lang), _ident(word)
-        return F.expr(f"CAST({self._per_language(lang, lambda c: self._polarity_in(c, word), '0')} AS INT)")
+        return self._expr(("polarity", lang, word), lambda: (
+            f"CAST({self._per_language(lang, lambda c: self._polarity_in(c, word), '0')} AS INT)"))
 
     def meaningful_words(self, lang: str, text: str) -> Column:
         """The text's words minus the language's stop words, order and repeats kept.
@@ -105,7 +112,7 @@ class LexiconSets:
             is_stop = self._in("stop", code, "w")
             return f"filter({words}, w -> NOT ({is_stop}))" if is_stop else None
 
-        return F.expr(self._per_language(lang, make, words))
+        return self._expr(("meaningful_words", lang, words), lambda: self._per_language(lang, make, words))
 
     def count_and_score(self, lang: str, text: str) -> Column:
         """One pass over the text's words: struct(n_meaningful int, score int).
@@ -115,21 +122,19 @@ class LexiconSets:
         without building the intermediate word list. lang and text are
         column names.
         """
-        key = (lang, text)
-        if key not in self._cache:
-            lang_sql, words = _ident(lang), _words_sql(_ident(text))
-            zero = "named_struct('n_meaningful', 0, 'score', 0)"
-
-            def make(code: str) -> str:
-                nxt = (f"named_struct('n_meaningful', acc.n_meaningful + 1, "
-                       f"'score', acc.score + {self._polarity_in(code, 'w')})")
-                is_stop = self._in("stop", code, "w")
-                body = f"CASE WHEN {is_stop} THEN acc ELSE {nxt} END" if is_stop else nxt
-                return f"aggregate({words}, {zero}, (acc, w) -> {body})"
-
-            generic = f"named_struct('n_meaningful', size({words}), 'score', 0)"
-            self._cache[key] = self._per_language(lang_sql, make, generic)
-        return F.expr(self._cache[key])
+        lang_sql, words = _ident(lang), _words_sql(_ident(text))
+        zero = "named_struct('n_meaningful', 0, 'score', 0)"
+
+        def make(code: str) -> str:
+            nxt = (f"named_struct('n_meaningful', acc.n_meaningful + 1, "
+                   f"'score', acc.score + {self._polarity_in(code, 'w')})")
+            is_stop = self._in("stop", code, "w")
+            body = f"CASE WHEN {is_stop} THEN acc ELSE {nxt} END" if is_stop else nxt
+            return f"aggregate({words}, {zero}, (acc, w) -> {body})"
+
+        generic = f"named_struct('n_meaningful', size({words}), 'score', 0)"
+        return self._expr(("count_and_score", lang_sql, words),
+                          lambda: self._per_language(lang_sql, make, generic))
 
 
 def _ident(name: str) -> str:
