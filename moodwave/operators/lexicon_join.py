@@ -37,13 +37,11 @@ def word_classes(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _exploded(posts: DataFrame, classes: DataFrame) -> DataFrame:
-    distinct_rows = posts.groupBy("post_id", "lang", "text").agg(F.count("*").alias("_m"))
-    words = distinct_rows.select(
-        "post_id", "lang", "text", "_m",
-        F.posexplode_outer(X.extract_words("text")).alias("pos", "word"),
-    )
-    return words.join(classes, ["lang", "word"], "left")
+def _exploded(posts: DataFrame, classes: DataFrame) -> tuple[DataFrame, list[str]]:
+    keys = posts.columns
+    distinct_rows = posts.groupBy(*keys).agg(F.count("*").alias("_m"))
+    words = distinct_rows.select(*keys, "_m", F.posexplode_outer(X.extract_words("text")).alias("pos", "word"))
+    return words.join(classes, ["lang", "word"], "left"), keys
 
 
 def _repeat(df: DataFrame) -> DataFrame:
@@ -51,18 +49,32 @@ def _repeat(df: DataFrame) -> DataFrame:
     return df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m")))).drop("_i", "_m")
 
 
+def _counted() -> F.Column:
+    return F.col("word").isNotNull() & ~F.coalesce(F.col("is_stop"), F.lit(False))
+
+
 def remove_stop_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, lang, words) for routed posts, stop words removed; empty lists kept."""
-    joined = _exploded(posts, word_classes(lexicon))
-    keep = F.when(F.col("word").isNotNull() & ~F.coalesce(F.col("is_stop"), F.lit(False)),
-                  F.struct("pos", "word"))
-    grouped = joined.groupBy("post_id", "lang", "text", "_m").agg(F.sort_array(F.collect_list(keep)).alias("kept"))
+    joined, keys = _exploded(posts.select("post_id", "lang", "text"), word_classes(lexicon))
+    keep = F.when(_counted(), F.struct("pos", "word"))
+    grouped = joined.groupBy(*keys, "_m").agg(F.sort_array(F.collect_list(keep)).alias("kept"))
     return _repeat(grouped.select("post_id", "lang", F.transform("kept", lambda k: k["word"]).alias("words"), "_m"))
 
 
+def count_and_score(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The posts' columns plus n_meaningful and score, one row per input row.
+
+    Every input column is kept, so the rows need a `lang` and a `text` column.
+    """
+    joined, keys = _exploded(posts, word_classes(lexicon))
+    counted = _counted()
+    grouped = joined.groupBy(*keys, "_m").agg(
+        F.count(F.when(counted, 1)).cast("int").alias("n_meaningful"),
+        F.sum(F.when(counted, F.coalesce(F.col("polarity"), F.lit(0))).otherwise(0)).cast("int").alias("score"),
+    )
+    return _repeat(grouped)
+
+
 def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, lang, score) for routed posts; 0 when nothing matches."""
-    joined = _exploded(posts, word_classes(lexicon))
-    value = F.when(F.coalesce(F.col("is_stop"), F.lit(False)), 0).otherwise(F.coalesce(F.col("polarity"), F.lit(0)))
-    grouped = joined.groupBy("post_id", "lang", "text", "_m").agg(F.sum(value).cast("int").alias("score"))
-    return _repeat(grouped.select("post_id", "lang", "score", "_m"))
+    return count_and_score(posts.select("post_id", "lang", "text"), lexicon).select("post_id", "lang", "score")

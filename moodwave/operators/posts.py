@@ -14,6 +14,7 @@ from moodwave.config import DEFAULT, JobConfig
 from moodwave.functions import hashtags as H
 from moodwave.functions import text as X
 from moodwave.functions.lexicon import LexiconSets
+from moodwave.operators import lexicon_join as LJ
 
 
 def label_of(lang: str | Column, cfg: JobConfig = DEFAULT) -> Column:
@@ -123,7 +124,7 @@ def word_polarity(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     return words.select("lang", "word", sets.polarity("lang", "word").alias("polarity"))
 
 
-def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
+def scored_posts(posts: DataFrame, sets: LexiconSets | DataFrame, cfg: JobConfig = DEFAULT,
                  time_col: str = "created_at", extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Posts -> non-neutral, hashtag-tagged observations (post_id, <time>, lang, score, hashtag).
 
@@ -134,11 +135,20 @@ def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
     reaches the Parquet scan) and scoring runs only on survivors. On a stream
     every test runs inside the one-row generator instead, so no filter can be
     pushed below the event-time watermark and every input row advances it.
+
+    `sets` is the lexicon as in-plan sets, or, for word lists past the inline
+    bound, the (lang, kind, word) lexicon table, which is then joined
+    (batch only).
     """
     text = F.col("text")
     admit = is_routed("lang", cfg) & text.isNotNull() & X.has_hashtag(text) & X.mentions_keyword(text, cfg.keywords)
     cols = ["post_id", *([time_col] if time_col != "created_at" else []), "created_at", "lang", "text", *extra_cols]
     df = posts.select(*dict.fromkeys(cols))
+    if isinstance(sets, DataFrame):
+        scored = LJ.count_and_score(df.where(admit), sets)
+        kept = with_hashtags(scored.where((F.col("n_meaningful") > 0) & (F.col("score") != 0)))
+        return kept.select("post_id", *dict.fromkeys([time_col, "created_at"]), "lang", "score",
+                           H.dominant_of(F.col("tags")).alias("hashtag"), *extra_cols)
     cs = sets.count_and_score("lang", "text")
     if df.isStreaming:
         empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))

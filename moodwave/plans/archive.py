@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodwave.config import DEFAULT, JobConfig
 from moodwave.operators import posts as P
 from moodwave.operators import windows as W
-from moodwave.plans.common import lexicon_sets
+from moodwave.plans.common import scoring_lexicon
 from moodwave.session import new_run_dir
 from moodwave.sinks import archive as A
 from moodwave.sinks import text as TS
@@ -29,7 +29,7 @@ def raw_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay_summary(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The sentiment summary computed from the compressed JSON archive of the posts."""
     archived = raw_post_archive(spark, data_dir)
-    return W.sentiment_summary(P.scored_posts(archived, lexicon_sets(spark, data_dir), cfg), cfg)
+    return W.sentiment_summary(P.scored_posts(archived, scoring_lexicon(spark, data_dir), cfg), cfg)
 
 
 def raw_batch_text_dump(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:

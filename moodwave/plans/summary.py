@@ -18,14 +18,14 @@ from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
 from moodwave.operators import versions as V
 from moodwave.operators import windows as W
-from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon_sets
+from moodwave.plans.common import LEXICON_SCAN_SQL, scoring_lexicon
 from moodwave.session import new_run_dir
 from moodwave.sinks import text as TS
 from moodwave.sources import tables
 
 
 def scored_posts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    return P.scored_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg)
+    return P.scored_posts(tables.posts(spark, data_dir), scoring_lexicon(spark, data_dir), cfg)
 
 
 def sliding_counts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -46,7 +46,7 @@ def window_score_sum(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAUL
 
 def sentiment_summary_arrival(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The summary with rows windowed by arrival time (received_at), as the live job measured it."""
-    scored = P.scored_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg, time_col="received_at")
+    scored = P.scored_posts(tables.posts(spark, data_dir), scoring_lexicon(spark, data_dir), cfg, time_col="received_at")
     return W.sentiment_summary(scored, cfg, time_col="received_at")
 
 
@@ -59,7 +59,7 @@ def summary_per_keyword(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     posts = tables.posts(spark, data_dir)
     hits = F.array_compact(F.array(*[F.when(X.mentions_keyword("text", [k]), F.lit(k)) for k in cfg.keywords]))
     tagged = posts.where(F.col("text").isNotNull()).withColumn("keyword", F.explode(hits))
-    scored = P.scored_posts(tagged, lexicon_sets(spark, data_dir), cfg, extra_cols=("keyword",))
+    scored = P.scored_posts(tagged, scoring_lexicon(spark, data_dir), cfg, extra_cols=("keyword",))
     summary = W.summarize(W.sliding_counts(scored, cfg, keys=("keyword",)), keys=("keyword",))
     return W.with_window_end(summary).select("keyword", *W.SUMMARY_COLUMNS)
 
@@ -68,11 +68,11 @@ def summary_deduplicated(spark: SparkSession, data_dir: str, cfg: JobConfig = DE
     """The summary over the latest version of each post instead of every delivery."""
     posts = tables.posts(spark, data_dir).select("post_id", "created_at", "received_at", "lang", "text")
     latest = V.latest_versions(posts)
-    return W.sentiment_summary(P.scored_posts(latest, lexicon_sets(spark, data_dir), cfg), cfg)
+    return W.sentiment_summary(P.scored_posts(latest, scoring_lexicon(spark, data_dir), cfg), cfg)
 
 
 def tumbling_batches(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    scored = P.scored_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg, time_col="received_at")
+    scored = P.scored_posts(tables.posts(spark, data_dir), scoring_lexicon(spark, data_dir), cfg, time_col="received_at")
     return W.tumbling_batches(scored, cfg, time_col="received_at")
 
 

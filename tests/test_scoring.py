@@ -114,3 +114,24 @@ def test_skip_empty_windows(spark):
     summary = spark.createDataFrame([(e, "en") for e in ends] + [(ends[0], "it")], "window_end timestamp, lang string")
     got = sorted(tuple(r) for r in W.skip_empty_windows(summary).collect())
     assert got == [("en", T0 + dt.timedelta(seconds=15)), ("en", T0 + dt.timedelta(seconds=20))]
+
+
+def test_scored_posts_with_lexicon_table_equals_inline_sets(spark, lexicon, sets):
+    inline = P.scored_posts(posts_df(spark), sets, NO_KEYWORD)
+    joined = P.scored_posts(posts_df(spark), lexicon, NO_KEYWORD)
+    assert sorted(tuple(r) for r in inline.collect()) == sorted(tuple(r) for r in joined.collect())
+
+
+def test_scored_posts_table_path_on_stored_posts(spark, sf001):
+    from moodwave.sources import tables
+    lex = lexicon_scan(tables.word_lists(spark, sf001))
+    posts = tables.posts(spark, sf001)
+    a = P.scored_posts(posts, LexiconSets.load(lex))
+    b = P.scored_posts(posts, lex)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_oversized_lexicon_is_refused_inline(spark, lexicon):
+    from moodwave.functions.lexicon import LexiconTooLarge
+    with pytest.raises(LexiconTooLarge):
+        LexiconSets.load(lexicon, max_entries=3)
