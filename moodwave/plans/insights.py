@@ -44,6 +44,29 @@ def _keyword_scores(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataF
     return scored.select("lang", F.col("cs.score").alias("score"))
 
 
+def author_sentiment(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per posting account over keyword posts in routed languages (neutral ones
+    included): posts, score sum, mean score, share of negative posts, and the
+    account's follower count as of its latest post that reports one.
+
+    One hash aggregate keyed on author_id with a map-side partial step: an
+    account writing a large share of the feed is combined per task before the
+    shuffle. Every buffer is fixed-width, so it never falls back to sorting.
+    """
+    kp = P.spread(keyword_posts(tables.posts(spark, data_dir), cfg).select(
+        "post_id", "received_at", "author_id", F.col("author.followers").alias("followers"), "lang", "text"),
+        "post_id")
+    scored = P.materialize(kp, cs=lexicon_sets(spark, data_dir).count_and_score("lang", "text"))
+    score = F.col("cs.score")
+    return scored.groupBy("author_id").agg(
+        F.max_by("followers", F.when(F.col("followers").isNotNull(), F.col("received_at"))).alias("followers"),
+        F.count("*").alias("n_posts"),
+        F.sum(score).cast("bigint").alias("score_sum"),
+        (F.sum(score) / F.count("*")).cast("double").alias("mean_score"),
+        (F.count(F.when(score < 0, 1)) / F.count("*")).cast("double").alias("negative_share"),
+    )
+
+
 def score_distribution(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Posts per (lang, score) among keyword posts, neutral ones included."""
     return _keyword_scores(spark, data_dir, cfg).groupBy("lang", "score").agg(F.count("*").alias("n"))
@@ -223,6 +246,16 @@ SELECT eff.lang, eff.word, eff.polarity, CAST(coalesce(hits.hits, 0) AS BIGINT)
 FROM eff LEFT JOIN hits USING (lang, word)
 """
 
+AUTHOR_SENTIMENT_SQL = "WITH " + ROUTED_WORDS_CTE.replace(
+    "SELECT p.post_id, p.created_at, p.lang, p.text,",
+    "SELECT p.post_id, p.created_at, p.received_at, p.author_id, p.author.followers AS followers, p.lang, p.text,"
+) + f"""
+SELECT author_id, arg_max(followers, received_at) FILTER (WHERE followers IS NOT NULL) AS followers,
+       count(*) AS n_posts, CAST(sum(score) AS BIGINT) AS score_sum, sum(score) / count(*) AS mean_score,
+       count(*) FILTER (WHERE score < 0) / count(*) AS negative_share
+FROM scored WHERE {KEYWORD_SQL} GROUP BY author_id
+"""
+
 LEXICON_AUDIT_SQL = f"""
 WITH lex AS ({LEXICON_SCAN_SQL}),
 lines AS (

@@ -82,12 +82,17 @@ def word_polarity_from_labels(spark: SparkSession, data_dir: str, cfg: JobConfig
     )
 
 
+def train_polarity_model(spark: SparkSession, data_dir: str, model_path: str, cfg: JobConfig = DEFAULT):
+    """Train the polarity classifier on the labelled posts and save it at model_path."""
+    model = C.train(labelled_posts(spark, data_dir, cfg))
+    model.write().save(model_path)
+    return model
+
+
 def polarity_classifier(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Train on labelled posts, save the model under the shared folder, and predict
     every routed post (latest version) as -1, 0 or 1 with the model's probability."""
-    train = labelled_posts(spark, data_dir, cfg)
-    model = C.train(train)
-    model.write().overwrite().save(new_run_dir(spark, "polarity-model"))
+    model = train_polarity_model(spark, data_dir, new_run_dir(spark, "polarity-model"), cfg)
     latest = P.routed_posts(V.latest_versions(tables.posts(spark, data_dir).select(
         "post_id", "received_at", "lang", "text")), cfg)
     return C.predict(model, latest)

@@ -58,3 +58,20 @@ def test_word_weights_are_log_likelihood_ratios(spark, sf001):
         assert math.isfinite(r["weight"])
         if r["n_pos"] == 0:
             assert r["weight"] < 0 or r["n_neg"] == 0
+
+
+def test_saved_model_applies_to_a_stream(spark, sf001, tmp_path):
+    from moodwave.operators import classifier as C
+    from moodwave.operators import posts as P
+    from moodwave.streaming import classify
+
+    model_path = str(tmp_path / "model")
+    model = LP.train_polarity_model(spark, sf001, model_path)
+    stream = spark.readStream.schema(tables.POSTS).parquet(sf001 + "/post[s].parquet")
+    out = str(tmp_path / "predictions")
+    classify.start_predictions(stream, model_path, out, str(tmp_path / "ckpt"),
+                               trigger={"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(out)
+    want = C.predict(model, P.routed_posts(tables.posts(spark, sf001)))
+    assert got.count() == want.count() > 0
+    assert got.select("post_id", "predicted").exceptAll(want.select("post_id", "predicted")).count() == 0

@@ -56,6 +56,7 @@ CASES = {
     "lexicon_word_hits": (insights.lexicon_word_hits, insights.LEXICON_WORD_HITS_SQL),
     "lexicon_audit": (insights.lexicon_audit, insights.LEXICON_AUDIT_SQL),
     "annotator_agreement": (labels.annotator_agreement, labels.ANNOTATOR_AGREEMENT_SQL),
+    "author_sentiment": (insights.author_sentiment, insights.AUTHOR_SENTIMENT_SQL),
 }
 
 
