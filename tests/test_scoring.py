@@ -135,3 +135,24 @@ def test_oversized_lexicon_is_refused_inline(spark, lexicon):
     from moodwave.functions.lexicon import LexiconTooLarge
     with pytest.raises(LexiconTooLarge):
         LexiconSets.load(lexicon, max_entries=3)
+
+
+def test_summary_per_keyword_counts_a_post_in_each_series(spark, sets, tmp_path):
+    from moodwave.plans import summary as SP
+    from moodwave.sources import tables
+
+    # Made-up posts: one mentions both keywords, one each.
+    rows = [(1, 0, "en", "good #A alpha beta"), (2, 1, "en", "great #A alpha"), (3, 2, "en", "bad #b BETA!")]
+    posts = posts_df(spark, [(p, t, lang, text, None, None, None) for p, t, lang, text in rows])
+    data = str(tmp_path / "data")
+    posts.write.parquet(f"{data}/posts.parquet")
+    word_lists_df(spark).write.parquet(f"{data}/word_lists.parquet")
+    cfg = JobConfig(keywords=("alpha", "beta"))
+    got = SP.summary_per_keyword(spark, data, cfg)
+    at5 = {r["keyword"]: tuple(r)[3:] for r in got.where(F.col("window_end") == T0 + dt.timedelta(seconds=5)).collect()}
+    assert at5 == {"alpha": (1, 1, 2, 2), "beta": (2, 0, 2, 0)}
+    for kw in ("alpha", "beta"):
+        single = SP.sentiment_summary(spark, data, JobConfig(keywords=(kw,)))
+        series = got.where(F.col("keyword") == kw).drop("keyword")
+        assert series.exceptAll(single).count() == 0 and single.exceptAll(series).count() == 0
+    assert tables.posts(spark, data).count() == 3
