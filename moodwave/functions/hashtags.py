@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodwave.functions.text import col, tokens
+from moodwave.functions.text import tokens
 
 
 def extract_hashtags(text: str | Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwave.session import new_run_dir
-from moodwave.sources import feed as FD
 from moodwave.sources import tables
 from moodwave.streaming import tables as ST
 

@@ -9,7 +9,6 @@ the live jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwave.config import DEFAULT, JobConfig
 from moodwave.operators import posts as P
