@@ -18,6 +18,7 @@ _KEEP = 8
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word lists as a (lang, kind, word) table."""
     return lexicon_scan(tables.word_lists(spark, data_dir))
 
 

@@ -20,10 +20,12 @@ from moodwave.streaming import tables as ST
 
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled post: annotators voting, the strict-majority polarity, and its share of the votes."""
     return L.consensus(L.latest_votes(tables.post_labels(spark, data_dir)))
 
 
 def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotator: posts voted on, votes equal to the consensus, and the agreement rate."""
     votes = L.latest_votes(tables.post_labels(spark, data_dir))
     return L.annotator_agreement(votes, L.consensus(votes))
 

@@ -25,70 +25,85 @@ def _with_text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 
 def keyword_filter(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Posts whose text mentions a tracked keyword as a whole word, ASCII case ignored."""
     return P.keyword_filter(tables.posts(spark, data_dir), cfg.keywords).select(
         "post_id", "created_at", "lang", "text")
 
 
 def language_route(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Posts in a routed language, with the language's output label."""
     return P.language_route(tables.posts(spark, data_dir), cfg).select(
         "post_id", "created_at", "lang", "text", "label")
 
 
 def project_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: its text and its space-separated tokens."""
     return _with_text(spark, data_dir, "post_id", "lang", "text").select(
         "post_id", "lang", "text", X.tokens("text").alias("tokens"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the text cut at every space, empty pieces kept."""
     return _with_text(spark, data_dir, "post_id", "text").select("post_id", X.tokens("text").alias("tokens"))
 
 
 def lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: every space-separated token, lower-cased."""
     return _with_text(spark, data_dir, "post_id", "text").select(
         "post_id", X.lowercase_tokens("text").alias("tokens"))
 
 
 def alphabetic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the raw tokens made only of the letters a to z (case not folded)."""
     return _with_text(spark, data_dir, "post_id", "text").select(
         "post_id", X.alphabetic_tokens("text").alias("tokens"))
 
 
 def extract_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the lower-cased tokens made only of the letters a to z."""
     return _with_text(spark, data_dir, "post_id", "text").select("post_id", X.extract_words("text").alias("words"))
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the raw tokens starting with '#', as written, in order."""
     return _with_text(spark, data_dir, "post_id", "text").select(
         "post_id", H.extract_hashtags("text").alias("hashtags"))
 
 
 def hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post and distinct hashtag: occurrences and the position of the first one."""
     df = P.with_hashtags(_with_text(spark, data_dir, "post_id", "text"))
     return df.select("post_id", F.inline(H.hashtag_histogram(F.col("tags"))))
 
 
 def dominant_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: its most frequent hashtag, ties to the first seen; null without hashtags."""
     return P.dominant_hashtag(_with_text(spark, data_dir, "post_id", "text"))
 
 
 def has_hashtag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts carrying at least one hashtag, with their dominant hashtag."""
     return P.has_hashtag_filter(tables.posts(spark, data_dir))
 
 
 def strip_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the text with every line feed removed."""
     return tables.posts(spark, data_dir).select("post_id", X.strip_newlines("text").alias("text"))
 
 
 def text_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the first line, cut to 144 characters, followed by '...'."""
     return tables.posts(spark, data_dir).select("post_id", X.text_preview("text").alias("preview"))
 
 
 def format_report_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: created_at as the report time stamp (yy-MM-dd hh:mm:ss, 12-hour clock)."""
     return tables.posts(spark, data_dir).select(
         "post_id", "created_at", X.report_time("created_at").alias("report_time"))
 
 
 def meaningful_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routed post: its lower-cased a-z words minus its language's stop words."""
     return P.meaningful_words(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
@@ -98,22 +113,27 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nonempty_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed posts that keep at least one meaningful word, with those words."""
     return P.nonempty_filter(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routed post: the sum of word polarities over its meaningful words."""
     return P.score_posts(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
 def nonneutral_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed posts whose lexicon score is not zero."""
     return P.nonneutral_filter(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
 def score_hashtag_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routed post: time, language, lexicon score and dominant hashtag."""
     return P.score_hashtag_projection(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
 def scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per routed post: a display line '[ score ] preview...' and the score's sign."""
     scored = P.materialize(
         P.routed_posts(tables.posts(spark, data_dir)).select("post_id", "lang", "text"),
         cs=lexicon_sets(spark, data_dir).count_and_score("lang", "text"))
@@ -124,15 +144,18 @@ def scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct meaningful word per language with its polarity (+1, -1 or 0)."""
     return P.word_polarity(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir))
 
 
 def remove_stop_words_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """meaningful_words computed by joining the words with the stop lists as a table."""
     routed = P.routed_posts(tables.posts(spark, data_dir)).select("post_id", "lang", "text")
     return LJ.remove_stop_words(routed, lexicon(spark, data_dir))
 
 
 def score_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """score_posts computed by joining the words with the polarity lists as a table."""
     routed = P.routed_posts(tables.posts(spark, data_dir)).select("post_id", "lang", "text")
     return LJ.score_posts(routed, lexicon(spark, data_dir))
 

@@ -24,6 +24,7 @@ REPLAY = {"availableNow": True}
 
 def sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The sentiment summary computed by the continuous job, replayed over the stored posts."""
     run = new_run_dir(spark, "summary-stream")
     source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
     rows = SS.summary_stream(source, lexicon_sets(spark, data_dir), cfg)
@@ -33,6 +34,7 @@ def sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig
 
 def sliding_counts_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sliding-window group counts computed by a stream, replayed over the stored posts."""
     run = new_run_dir(spark, "counts-stream")
     source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
     rows = SS.counts_stream(source, lexicon_sets(spark, data_dir), cfg)

@@ -25,22 +25,27 @@ from moodwave.sources import tables
 
 
 def scored_posts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Keyword posts in routed languages, scored and tagged; non-neutral tagged posts only."""
     return P.scored_posts(tables.posts(spark, data_dir), scoring_lexicon(spark, data_dir), cfg)
 
 
 def sliding_counts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Scored posts per language, score and hashtag over 60 s windows sliding every 5 s."""
     return W.sliding_count_rows(scored_posts(spark, data_dir, cfg), cfg)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per language and sliding window: distinct score-hashtag groups, their score sum, posts."""
     return W.sentiment_summary(scored_posts(spark, data_dir, cfg), cfg)
 
 
 def window_group_count(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Distinct score-hashtag groups per language and sliding window."""
     return sentiment_summary(spark, data_dir, cfg).select("window_end", "lang", "n_groups")
 
 
 def window_score_sum(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Score sum over the distinct score-hashtag groups per language and sliding window."""
     return sentiment_summary(spark, data_dir, cfg).select("window_end", "lang", "score_sum")
 
 
@@ -72,27 +77,33 @@ def summary_deduplicated(spark: SparkSession, data_dir: str, cfg: JobConfig = DE
 
 
 def tumbling_batches(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Scored posts and score sums per 5-second arrival bucket and language."""
     scored = P.scored_posts(tables.posts(spark, data_dir), scoring_lexicon(spark, data_dir), cfg, time_col="received_at")
     return W.tumbling_batches(scored, cfg, time_col="received_at")
 
 
 def skip_empty_windows(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per language, the window ends inside its active span with no summary row."""
     return W.skip_empty_windows(sentiment_summary(spark, data_dir, cfg), cfg)
 
 
 def rank_by_count(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each window's groups ranked by post count, then score, then hashtag."""
     return R.rank_by_count(sliding_counts(spark, data_dir, cfg)).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_k(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The first k groups of each window by post count (k per language)."""
     return R.top_k(sliding_counts(spark, data_dir, cfg), cfg).withColumn("rank", F.col("rank").cast("int"))
 
 
 def window_top_k_report(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per window and language: a header line, then one line per top group."""
     return R.window_top_k_report(sliding_counts(spark, data_dir, cfg), cfg)
 
 
 def doubled_projection(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each window group with its report time, doubled count and doubled score."""
     return R.doubled_projection(sliding_counts(spark, data_dir, cfg))
 
 
