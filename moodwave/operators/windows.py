@@ -91,14 +91,27 @@ def tumbling_batches(scored: DataFrame, cfg: JobConfig = DEFAULT, time_col: str
     )
 
 
+# Window ends per chunk when the slide grid is generated: a chunk is one row
+# until it is spread over the cluster and expanded.
+GRID_CHUNK = 720
+
+
 def skip_empty_windows(summary: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per language, the window ends on the slide grid between its first and
     last summary row that have no summary row: the windows the job is silent for.
 
-    The grid is generated per language from its own first and last end, so the
-    work is proportional to the time span, not to the data.
+    The grid is built in two steps so that no task holds a whole language's
+    span: the span is cut into chunks of GRID_CHUNK window ends (one row each),
+    the chunks are hash-spread over the cluster, and each chunk is expanded
+    where it lands. The work is proportional to the time span, not to the data.
     """
-    step = F.expr(f"INTERVAL {cfg.slide_seconds} SECONDS")
-    span = summary.groupBy("lang").agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi"))
-    grid = span.select("lang", F.explode(F.sequence("lo", "hi", step)).alias("window_end"))
+    step = cfg.slide_seconds
+    span = summary.groupBy("lang").agg(
+        F.unix_seconds(F.min("window_end")).alias("lo"), F.unix_seconds(F.max("window_end")).alias("hi"))
+    chunks = span.select(
+        "lang", "hi", F.explode(F.sequence("lo", "hi", F.lit(step * GRID_CHUNK))).alias("chunk_lo"))
+    ends = chunks.repartition("lang", "chunk_lo").select(
+        "lang", F.explode(F.sequence(
+            "chunk_lo", F.least("hi", F.col("chunk_lo") + step * (GRID_CHUNK - 1)), F.lit(step))).alias("end_s"))
+    grid = ends.select("lang", F.timestamp_seconds("end_s").alias("window_end"))
     return grid.join(summary.select("lang", "window_end"), ["lang", "window_end"], "left_anti")

@@ -156,3 +156,11 @@ def test_summary_per_keyword_counts_a_post_in_each_series(spark, sets, tmp_path)
         series = got.where(F.col("keyword") == kw).drop("keyword")
         assert series.exceptAll(single).count() == 0 and single.exceptAll(series).count() == 0
     assert tables.posts(spark, data).count() == 3
+
+
+def test_skip_empty_windows_across_grid_chunks(spark):
+    present = [5, 10, 3600, 3605, 7205]
+    summary = spark.createDataFrame([(T0 + dt.timedelta(seconds=s), "en") for s in present],
+                                    "window_end timestamp, lang string")
+    got = sorted(int((r["window_end"] - T0).total_seconds()) for r in W.skip_empty_windows(summary).collect())
+    assert got == [s for s in range(5, 7206, 5) if s not in present]
