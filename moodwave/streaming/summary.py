@@ -75,6 +75,28 @@ def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.text(f"{out_dir}/lines").select("label", F.col("value").alias("line"))
 
 
+# Arrival buckets per block of the running-maximum computation.
+BUCKET_BLOCK = 4096
+
+
+def _max_up_to(values: DataFrame, queries: DataFrame) -> DataFrame:
+    """For each query position q: the maximum `value` over positions <= q.
+
+    A blocked prefix maximum: block maxima are carried forward over the blocks
+    (one row per block), and within a block a windowed maximum runs over that
+    block's positions only, so no task holds all positions.
+    """
+    blk = F.floor(F.col("pos") / BUCKET_BLOCK)
+    block_max = values.groupBy(blk.alias("blk")).agg(F.max("value").alias("block_max"))
+    before = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("blk", F.max("block_max").over(before).alias("carried"))
+    rows = values.select("pos", "value").unionByName(queries.select("pos", F.lit(None).cast("long").alias("value")))
+    upto = Window.partitionBy("blk").orderBy("pos").rangeBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumn("blk", blk).select("pos", "blk", "value", F.max("value").over(upto).alias("within"))
+    asked = within.where(F.col("value").isNull()).join(carried, "blk", "left")
+    return asked.select("pos", F.greatest("within", "carried").alias("max_value"))
+
+
 def late_row_report(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per language, how a live run with one micro-batch per slide-long arrival
     bucket treats late posts: scored posts, posts left out of at least one
@@ -84,16 +106,15 @@ def late_row_report(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAUL
     previous batch (the one used to close windows then), so rows arriving in
     bucket k are late for windows ending at or before M - D, with M the largest
     created_at received in buckets up to k - 2. The per-bucket maxima are one
-    row per bucket, so the running maximum is bounded by the time span, not by
-    the data.
+    row per bucket; their running maximum is a blocked prefix maximum.
     """
     slide_us = cfg.slide_seconds * 1_000_000
     bucket = F.floor(F.unix_micros("received_at") / slide_us)
-    per_bucket = posts.groupBy(bucket.alias("bucket")).agg(F.max("created_at").alias("bucket_max"))
-    upto_two_before = Window.orderBy("bucket").rangeBetween(Window.unboundedPreceding, -2)
-    marks = per_bucket.select("bucket", (F.unix_micros(F.max("bucket_max").over(upto_two_before))
-                                         - cfg.watermark_seconds * 1_000_000).alias("late_us"))
+    per_bucket = posts.groupBy(bucket.alias("pos")).agg(F.unix_micros(F.max("created_at")).alias("value"))
     scored = P.scored_posts(posts, sets, cfg, time_col="received_at")
+    asked = scored.select((bucket - 2).alias("pos")).distinct()
+    marks = _max_up_to(per_bucket, asked).select(
+        (F.col("pos") + 2).alias("bucket"), (F.col("max_value") - cfg.watermark_seconds * 1_000_000).alias("late_us"))
     # The windows of a post end at first_end + j * slide for j = 0 .. windows_per_row - 1.
     first_end = (F.floor(F.unix_micros("created_at") / slide_us) + 1) * slide_us
     n = cfg.windows_per_row

@@ -187,3 +187,19 @@ def test_late_row_report_matches_a_live_run(spark, sets, tmp_path):
     assert r["n_scored"] == len(arrivals)
     assert r["n_window_slots_dropped"] > 0 and r["n_dropped_entirely"] >= 1
     assert emitted == 12 * r["n_scored"] - r["n_window_slots_dropped"]
+
+
+def test_blocked_running_maximum(spark):
+    import random
+
+    from moodwave.streaming.summary import BUCKET_BLOCK, _max_up_to
+
+    rnd = random.Random(3)
+    positions = sorted(rnd.sample(range(0, 5 * BUCKET_BLOCK), 600))
+    values = {p: rnd.randint(0, 10_000) for p in positions}
+    queries = sorted(set(rnd.sample(range(-5, 5 * BUCKET_BLOCK + 5), 400)) | {positions[0], BUCKET_BLOCK - 1, BUCKET_BLOCK})
+    got = {r["pos"]: r["max_value"] for r in _max_up_to(
+        spark.createDataFrame([(p, v) for p, v in values.items()], "pos long, value long"),
+        spark.createDataFrame([(q,) for q in queries], "pos long")).collect()}
+    want = {q: max((v for p, v in values.items() if p <= q), default=None) for q in queries}
+    assert got == want
