@@ -45,18 +45,20 @@ def routed_posts(posts: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     return posts.where(is_routed("lang", cfg) & F.col("text").isNotNull())
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, probe: DataFrame | None = None) -> DataFrame:
     """Hash-spread a batch input over the cluster's cores when its scan yields
     fewer partitions than that (one Parquet row group is one partition).
 
     Large inputs already scan in many partitions and pass through unchanged,
     so this never adds a shuffle at scale. Hashing on the keys keeps the spread
-    deterministic when a task is retried.
+    deterministic when a task is retried. `probe`, if given, is the same input
+    before its filters: filters never change a scan's partition count, and the
+    bare scan is cheaper to plan.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if (probe if probe is not None else df).rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
 
@@ -154,7 +156,7 @@ def scored_posts(posts: DataFrame, sets: LexiconSets | DataFrame, cfg: JobConfig
         empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
         df = with_hashtags(df, cs=F.when(admit, cs).otherwise(empty))
     else:
-        df = with_hashtags(spread(df.where(admit), "post_id", time_col), cs=cs)
+        df = with_hashtags(spread(df.where(admit), "post_id", time_col, probe=df), cs=cs)
     kept = df.where((F.col("cs.n_meaningful") > 0) & (F.col("cs.score") != 0))
     return kept.select(
         "post_id", *dict.fromkeys([time_col, "created_at"]), "lang",
