@@ -45,7 +45,7 @@ def summary_line_sink(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAU
     """The continuous summary's report lines, one folder per language label, read back."""
     run = new_run_dir(spark, "summary-lines")
     rows = SS.summary_stream(tables.stream_table(spark, data_dir, "posts"), lexicon_sets(spark, data_dir), cfg)
-    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY).awaitTermination()
+    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True).awaitTermination()
     return SS.read_lines(spark, f"{run}/out")
 
 

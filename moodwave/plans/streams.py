@@ -28,7 +28,7 @@ def sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig
     run = new_run_dir(spark, "summary-stream")
     source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
     rows = SS.summary_stream(source, lexicon_sets(spark, data_dir), cfg)
-    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY).awaitTermination()
+    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True).awaitTermination()
     return SS.read_rows(spark, f"{run}/out", W.SUMMARY_COLUMNS)
 
 
@@ -38,7 +38,7 @@ def sliding_counts_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = D
     run = new_run_dir(spark, "counts-stream")
     source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
     rows = SS.counts_stream(source, lexicon_sets(spark, data_dir), cfg)
-    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, with_lines=False).awaitTermination()
+    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY).awaitTermination()
     return SS.read_rows(spark, f"{run}/out", W.COUNT_COLUMNS)
 
 
@@ -64,8 +64,8 @@ def feed_sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobCo
                   .trigger(**REPLAY).start(f"{run}/quarantine"))
     posts = feed_posts_stream(feed, cfg)
     scored = P.scored_posts(posts, sets, cfg)
-    rows = W.with_window_end(W.summarize(W.sliding_counts(scored, cfg))).select(*W.SUMMARY_COLUMNS)
-    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY).awaitTermination()
+    rows = W.with_window_end(W.sliding_counts(scored, cfg)).select(*W.COUNT_COLUMNS)
+    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True).awaitTermination()
     quarantine.awaitTermination()
     return SS.read_rows(spark, f"{run}/out", W.SUMMARY_COLUMNS)
 

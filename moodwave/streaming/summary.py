@@ -29,38 +29,58 @@ from moodwave.operators import windows as W
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Streaming summary rows (window_end, lang, n_groups, score_sum, n_posts, weighted_score_sum)."""
-    scored = P.scored_posts(posts.withWatermark("created_at", cfg.watermark), sets, cfg)
-    return W.with_window_end(W.summarize(W.sliding_counts(scored, cfg))).select(*W.SUMMARY_COLUMNS)
-
-
 def counts_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Streaming sliding-window group counts (window_end, lang, score, hashtag, n)."""
+    """Streaming sliding-window group counts (window_end, lang, score, hashtag, n).
+
+    In append mode a window's groups are emitted once, when the watermark
+    passes the window's end, and all of them in the same micro-batch.
+    """
     scored = P.scored_posts(posts.withWatermark("created_at", cfg.watermark), sets, cfg)
     return W.with_window_end(W.sliding_counts(scored, cfg)).select(*W.COUNT_COLUMNS)
 
 
-def _batch_writer(out_dir: str, cfg: JobConfig, with_lines: bool):
+def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The stream behind the continuous summary: closed windows' group counts.
+
+    Start it with `start(..., summarize=True)`: each micro-batch holds every
+    group of the windows it closes, so the batch's summary rows are a plain
+    aggregate of the batch. This needs one state store (the group counts)
+    instead of a second one for the summary.
+    """
+    return counts_stream(posts, sets, cfg)
+
+
+def summarize_closed(counts: DataFrame) -> DataFrame:
+    """Summary rows of closed windows from their group counts."""
+    return counts.groupBy("window_end", "lang").agg(
+        F.count("*").alias("n_groups"),
+        F.sum("score").cast("bigint").alias("score_sum"),
+        F.sum("n").cast("bigint").alias("n_posts"),
+        F.sum(F.col("n") * F.col("score")).cast("bigint").alias("weighted_score_sum"),
+    ).select(*W.SUMMARY_COLUMNS)
+
+
+def _batch_writer(out_dir: str, cfg: JobConfig, summarize: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
-        if with_lines:
-            lines = R.summary_report_lines(batch, cfg).withColumn("batch", F.lit(batch_id))
+        rows = (summarize_closed(batch) if summarize else batch).persist()
+        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+        if summarize:
+            lines = R.summary_report_lines(rows, cfg).withColumn("batch", F.lit(batch_id))
             (lines.select("label", "batch", "line").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("label", "batch").text(f"{out_dir}/lines"))
-        batch.unpersist()
+        rows.unpersist()
     return write
 
 
 def start(rows: DataFrame, out_dir: str, checkpoint: str, cfg: JobConfig = DEFAULT,
-          trigger: dict | None = None, with_lines: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming result in append mode into out_dir/rows (Parquet, one folder
-    per batch) and, for summaries, out_dir/lines (text, one folder per label)."""
+          trigger: dict | None = None, summarize: bool = False, name: str | None = None) -> StreamingQuery:
+    """Run closed-window counts in append mode into out_dir/rows (Parquet, one
+    folder per batch). With summarize, the rows are each batch's summary rows
+    and their report lines also go to out_dir/lines (text, one folder per label)."""
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out_dir, cfg, with_lines))
+              .foreachBatch(_batch_writer(out_dir, cfg, summarize))
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if name:
         writer = writer.queryName(name)

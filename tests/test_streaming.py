@@ -59,7 +59,8 @@ def test_replay_with_closing_row_equals_batch(spark, sets, tmp_path):
     # A closing row far ahead: dropped by every filter, it still advances the watermark.
     _stage(src, "b", [(-1, 86400, "xx", "")], 2)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    SS.start(SS.summary_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY).awaitTermination()
+    SS.start(SS.summary_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY,
+             summarize=True).awaitTermination()
     got = sorted(tuple(r) for r in SS.read_rows(spark, out, W.SUMMARY_COLUMNS).collect())
     want = sorted((T0 + dt.timedelta(seconds=e), lang, g, s, n, w) for lang, ends, g, s, n, w in SUMMARY for e in ends)
     assert got == want
@@ -75,8 +76,7 @@ def test_late_rows_and_restart_share_a_checkpoint(spark, sets, tmp_path):
             [(4, 1000, "en", "good #A")]]
     for i, rows in enumerate(runs):
         _stage(src, f"run{i}", rows, i)
-        SS.start(SS.counts_stream(_stream(spark, src), sets, cfg), out, ckpt, cfg, REPLAY,
-                 with_lines=False).awaitTermination()
+        SS.start(SS.counts_stream(_stream(spark, src), sets, cfg), out, ckpt, cfg, REPLAY).awaitTermination()
     got = {(r["window_end"] - T0).total_seconds(): r["n"] for r in SS.read_rows(spark, out, W.COUNT_COLUMNS).collect()}
     assert got == {**{float(e): 2 for e in range(105, 131, 5)}, **{float(e): 1 for e in range(135, 161, 5)}}
 
@@ -105,7 +105,7 @@ def test_restart_equals_one_run(spark, tmp_path, sf001, in_event_order):
 
     one = str(tmp_path / "one")
     SS.start(SS.summary_stream(_stream(spark, src, 1), sets, cfg), f"{one}/out", f"{one}/ckpt", cfg,
-             REPLAY).awaitTermination()
+             REPLAY, summarize=True).awaitTermination()
 
     two = str(tmp_path / "two")
     part = str(tmp_path / "part-src")
@@ -115,7 +115,7 @@ def test_restart_equals_one_run(spark, tmp_path, sf001, in_event_order):
         os.utime(os.path.join(part, os.path.basename(path)), (1_700_000_000 + i, 1_700_000_000 + i))
         if i in (1, 3):
             SS.start(SS.summary_stream(_stream(spark, part, 1), sets, cfg), f"{two}/out", f"{two}/ckpt", cfg,
-                     REPLAY).awaitTermination()
+                     REPLAY, summarize=True).awaitTermination()
 
     a = SS.read_rows(spark, f"{one}/out", W.SUMMARY_COLUMNS)
     b = SS.read_rows(spark, f"{two}/out", W.SUMMARY_COLUMNS)
@@ -136,7 +136,7 @@ def test_stream_plan_filters_stay_above_watermark(spark, sets, tmp_path):
     _stage(src, "a", [(1, 0, "en", "good #A")], 1)
     cfg = JobConfig(keywords=())
     rows = SS.summary_stream(_stream(spark, src), sets, cfg)
-    query = SS.start(rows, str(tmp_path / "out"), str(tmp_path / "ckpt"), cfg, REPLAY)
+    query = SS.start(rows, str(tmp_path / "out"), str(tmp_path / "ckpt"), cfg, REPLAY, summarize=True)
     query.awaitTermination()
     plan = query._jsq.explainInternal(True)
     optimized = plan[plan.index("== Optimized Logical Plan =="):plan.index("== Physical Plan ==")]
@@ -178,8 +178,7 @@ def test_late_row_report_matches_a_live_run(spark, sets, tmp_path):
         os.rename(os.path.join(path, part), os.path.join(src, f"b{i:03d}.parquet"))
         os.utime(os.path.join(src, f"b{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    SS.start(SS.counts_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY,
-             with_lines=False).awaitTermination()
+    SS.start(SS.counts_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY).awaitTermination()
     emitted = SS.read_rows(spark, out, W.COUNT_COLUMNS).agg(F.sum("n")).first()[0]
     report = SS.late_row_report(spark.createDataFrame(rows, tables.POSTS), sets, cfg).collect()
     assert len(report) == 1
