@@ -2,8 +2,10 @@
 
 Posts are read as a stream with a declared schema, an event-time watermark is
 set on created_at before anything else, and the same scoring and window
-transforms as the batch jobs run in append mode: a window is emitted once,
-when the watermark passes its end, and never changes afterwards.
+transforms as the batch jobs run in append mode: a window's group counts are
+emitted once, all in one micro-batch, when the watermark passes its end, and
+never change afterwards. The summary of the windows a batch closes is then a
+plain aggregate of that batch, so the job keeps a single state store.
 
 Every filter of the scoring step runs inside a one-row generator above the
 watermark (see moodwave.operators.posts.scored_posts), so all input rows,
