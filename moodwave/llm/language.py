@@ -85,7 +85,7 @@ class Parser:
 
     @staticmethod
     def of(text: str, alphabet: dict[str, int]) -> Parser:
-        """Letters of no language's sample have code 0 and are pieces of their own."""
+        """Letters of no language's sample have code 0; each starts a piece that goes on with what follows."""
         steps = automaton(text)
         width = len(alphabet) + 1
         first = np.zeros(width, np.int32)
