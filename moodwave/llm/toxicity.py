@@ -145,13 +145,13 @@ def train(docs: DataFrame, labels: DataFrame, options: Options = Options()) -> F
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(options.sample_rows))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def slots(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text_slots(text, options))
+        return texts.map(lambda text: text_slots(text, options).tobytes())
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", slots("text").alias("slots")).toPandas().sort_values("doc_id", kind="stable"))
-    return fit([np.asarray(x, np.int32) for x in rows["slots"]], rows["toxic"].to_numpy(float), options)
+    return fit([np.frombuffer(x, np.int32) for x in rows["slots"]], rows["toxic"].to_numpy(float), options)
 
 
 def score(text: Column, model: FactorizationMachine) -> Column:
