@@ -17,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwave.llm import tables
@@ -25,6 +25,8 @@ from moodwave.llm.components import smallest_reachable
 from moodwave.llm.shingles import meeting_keys, shingle_set
 
 REGION = 1_024
+# Set ids have 40 bits, which compresses the largest shuffle. They only find candidates.
+ID_MASK = (1 << 40) - 1
 
 
 def near_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -66,54 +68,70 @@ def near_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def set_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id and twin (two hashes of the set) and its meeting keys for each document."""
+def set_names(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles, set_id and twin (two hashes of the set) of each document."""
 
-    def row(text: str | None) -> tuple[int, int, int, np.ndarray]:
+    def name(text: str | None) -> tuple[int, int, int]:
         own = shingle_set(text, words)
-        names = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
-        return len(own), int(names[0]), int(names[1]), meeting_keys(own, percent).view(np.int64)
+        set_id, twin = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
+        return len(own), int(set_id) & ID_MASK, int(twin)
 
-    @F.pandas_udf("n_shingles long, set_id long, twin long, keys array<long>")
-    def rows(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([row(text) for text in texts], columns=["n_shingles", "set_id", "twin", "keys"])
+    @F.pandas_udf("n_shingles long, set_id long, twin long")
+    def names(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([name(text) for text in texts], columns=["n_shingles", "set_id", "twin"])
 
-    return docs.select("doc_id", rows("text").alias("own")).select("doc_id", "own.*")
+    return docs.select("doc_id", names("text").alias("own")).select("doc_id", "own.*")
 
 
-def shingles_of(text: Column, words: int) -> Column:
-    """A text's shingle set as bytes."""
-
-    @F.pandas_udf("binary")
-    def blobs(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingle_set(text, words).tobytes())
+def regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Distinct (pivot, set_id): sets that share a key with the pivot, itself included; keys of one set only say nothing."""
 
-    return blobs(text)
+    def keyed(text: str | None) -> tuple[int, np.ndarray]:
+        own = shingle_set(text, words)
+        set_id = int(np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)[0]) & ID_MASK
+        return set_id, meeting_keys(own, percent).view(np.int64)
 
+    @F.pandas_udf("set_id long, keys array<long>")
+    def keys(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([keyed(text) for text in texts], columns=["set_id", "keys"])
 
-def regions(rows: DataFrame) -> DataFrame:
-    """Distinct (pivot, set_id): sets that share a key with the pivot, itself included; keys of one set only say nothing."""
     cell = Window.partitionBy("key")
-    return (rows.select("set_id", F.explode("keys").alias("key"))
+    return (docs.select(keys("text").alias("own")).select("own.set_id", F.explode("own.keys").alias("key"))
             .select("set_id", F.min("set_id").over(cell).alias("pivot"), F.max("set_id").over(cell).alias("last"))
             .where("pivot <> last").select("pivot", "set_id").distinct())
 
 
-def join_regions(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the documents of members (pivot, doc_id, shingles) that lie in one region."""
+def units(members: DataFrame) -> DataFrame:
+    """What is joined together: members (pivot, doc_id) by region, or by pairs (low, high) of blocks in a large one."""
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / REGION).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    units = (members.join(blocks, "pivot").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "shingles"))
+    return (members.join(blocks, "pivot").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id"))
+
+
+def join_units(rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each unit; rows has pivot, low, high, doc_id and packed shingles."""
 
     def join(unit: pd.DataFrame) -> pd.DataFrame:
         unit = unit.sort_values("doc_id")
         ids = unit["doc_id"].to_numpy()
-        found = near_links([np.frombuffer(one, np.uint64) for one in unit["shingles"]], percent)
+        found = near_links([unpacked(one) for one in unit["shingles"]], percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    return units.groupBy("pivot", "low", "high").applyInPandas(join, "a long, b long")
+    return rows.groupBy("pivot", "low", "high").applyInPandas(join, "a long, b long")
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to tell the shingles of two documents apart, and less to move."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpacked(packed_shingles: bytes) -> np.ndarray:
+    """Shingle hashes from packed bytes, still sorted."""
+    whole = np.zeros((len(packed_shingles) // 5, 8), np.uint8)
+    whole[:, :5] = np.frombuffer(packed_shingles, np.uint8).reshape(-1, 5)
+    return whole.view(">u8").ravel().astype(np.uint64)
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -122,13 +140,20 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Documents link when 100 * |intersection| >= percent * |union| of their sets of distinct shingles. Documents without
     words (null, empty, white space) have no shingles and link with nothing. Needs doc_id (unique) and text.
     """
-    rows = tables.stored(set_rows(docs, words, percent), "shingle-sets")
+    rows = tables.stored(set_names(docs, words), "set-names")
     equal = rows.where("n_shingles > 0").groupBy("set_id", "twin").agg(F.min("doc_id").alias("first"))
     equal = tables.stored(equal, "equal-sets")
-    near = tables.stored(regions(rows), "regions")
-    wanted = near.select("set_id").distinct().join(equal, "set_id").select("set_id", F.col("first").alias("doc_id"))
-    sets = wanted.join(docs.select("doc_id", "text"), "doc_id").select("set_id", "doc_id", shingles_of(F.col("text"), words).alias("shingles"))
-    links = join_regions(near.join(sets, "set_id").select("pivot", "doc_id", "shingles"), percent)
+    near = tables.stored(regions(docs, words, percent), "regions")
+    members = tables.stored(units(near.join(equal, "set_id").select("pivot", F.col("first").alias("doc_id")).distinct()), "units")
+
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: packed(shingle_set(text, words)))
+
+    # Partitioned by doc_id once: the texts do not move again when their sets meet the units.
+    sets = (docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+            .select("doc_id", shingles("text").alias("shingles")))
+    links = join_units(members.join(sets, "doc_id"), percent)
     found = smallest_reachable(links)
     named = equal.join(found, equal["first"] == found["id"], "left").select(
         "set_id", "twin", F.coalesce("component", "first").alias("component_id"))

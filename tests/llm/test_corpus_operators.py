@@ -81,8 +81,10 @@ def test_near_links_match_all_pairs_and_blocks(spark, monkeypatch):
 
     assert groups(near_duplicates.near_links(sets, 90)) == groups(expected)
     monkeypatch.setattr(near_duplicates, "REGION", 7)
-    members = spark.createDataFrame([(1, k, bytearray(one.tobytes())) for k, one in enumerate(sets)], "pivot long, doc_id long, shingles binary")
-    assert groups([(row["a"], row["b"]) for row in near_duplicates.join_regions(members, 90).collect()]) == groups(expected)
+    members = near_duplicates.units(spark.createDataFrame([(1, k) for k in range(60)], "pivot long, doc_id long"))
+    packed = spark.createDataFrame([(k, bytearray(near_duplicates.packed(one))) for k, one in enumerate(sets)], "doc_id long, shingles binary")
+    links = near_duplicates.join_units(members.join(packed, "doc_id"), 90).collect()
+    assert groups([(row["a"], row["b"]) for row in links]) == groups(expected)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
