@@ -1,10 +1,9 @@
 """Lexicon lookups as native expressions.
 
-The word lists are small and fixed: they do not grow with the feed. They are
-loaded once, after a check of their size, and shipped inside the plan as hash
-sets (Spark turns a long `isin` into an `InSet`), so scoring is a narrow,
-shuffle-free projection. Lists past the size bound go through the table-join
-scorers in `moodwave.operators.scoring` instead.
+The word lists do not grow with the feed. All their matchable entries are loaded once and shipped
+inside the plan as hash sets (Spark turns a long `isin` into an `InSet`), so scoring is a narrow,
+shuffle-free projection. Callers who keep their lists as a distributed table can join it instead, with
+`moodwave.operators.lexicon_join`.
 
 Only entries made of a-z can ever equal a word, so the sets hold only those.
 """
@@ -18,17 +17,9 @@ from pyspark.sql import functions as F
 
 from moodwave.functions.text import WORD_PIECE
 
-# Most distinct matchable entries shipped inside a plan. Larger lexicons are
-# joined as tables.
-MAX_INLINE_ENTRIES = 200_000
-
 MATCHABLE = r"\A[a-z]+\z"
 
 
-class LexiconTooLarge(ValueError):
-    pass
-
-
 @dataclass(frozen=True)
 class LexiconSets:
     """Per-language stop, positive and negative sets of matchable words."""
@@ -39,20 +30,9 @@ class LexiconSets:
     _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def load(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> "LexiconSets":
-        """Collect the matchable entries of a (lang, kind, word) lexicon.
-
-        At most max_entries + 1 rows ever reach the driver; past the bound this
-        raises LexiconTooLarge and callers use the table scorers.
-        """
-        rows = (
-            lexicon.where(F.col("word").rlike(MATCHABLE))
-            .select("lang", "kind", "word")
-            .limit(max_entries + 1)
-            .collect()
-        )
-        if len(rows) > max_entries:
-            raise LexiconTooLarge(f"lexicon has more than {max_entries} matchable entries")
+    def load(cls, lexicon: DataFrame) -> "LexiconSets":
+        """Load all matchable entries of a (lang, kind, word) lexicon."""
+        rows = lexicon.where(F.col("word").rlike(MATCHABLE)).select("lang", "kind", "word").distinct().collect()
         sets: dict[str, dict[str, set[str]]] = {"stop": {}, "pos": {}, "neg": {}}
         for lang, kind, word in rows:
             if kind in sets:

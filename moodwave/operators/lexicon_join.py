@@ -38,8 +38,10 @@ def word_classes(lexicon: DataFrame) -> DataFrame:
 
 
 def _exploded(posts: DataFrame, classes: DataFrame) -> tuple[DataFrame, list[str]]:
-    keys = posts.columns
-    distinct_rows = posts.groupBy(*keys).agg(F.count("*").alias("_m"))
+    """One row per word with its class; a digest stands for the text, which long posts would else repeat per word."""
+    keys = ["post_id", "lang", "digest"]
+    rows = posts.select("post_id", "lang", F.sha2("text", 256).alias("digest"), "text")
+    distinct_rows = rows.groupBy(*keys).agg(F.count("*").alias("_m"), F.max("text").alias("text"))
     words = distinct_rows.select(*keys, "_m", F.posexplode_outer(X.extract_words("text")).alias("pos", "word"))
     return words.join(classes, ["lang", "word"], "left"), keys
 
@@ -61,20 +63,10 @@ def remove_stop_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _repeat(grouped.select("post_id", "lang", F.transform("kept", lambda k: k["word"]).alias("words"), "_m"))
 
 
-def count_and_score(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The posts' columns plus n_meaningful and score, one row per input row.
-
-    Every input column is kept, so the rows need a `lang` and a `text` column.
-    """
+def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(post_id, lang, score) for routed posts; 0 when nothing matches."""
     joined, keys = _exploded(posts, word_classes(lexicon))
     counted = _counted()
     grouped = joined.groupBy(*keys, "_m").agg(
-        F.count(F.when(counted, 1)).cast("int").alias("n_meaningful"),
-        F.sum(F.when(counted, F.coalesce(F.col("polarity"), F.lit(0))).otherwise(0)).cast("int").alias("score"),
-    )
-    return _repeat(grouped)
-
-
-def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(post_id, lang, score) for routed posts; 0 when nothing matches."""
-    return count_and_score(posts.select("post_id", "lang", "text"), lexicon).select("post_id", "lang", "score")
+        F.sum(F.when(counted, F.coalesce(F.col("polarity"), F.lit(0))).otherwise(0)).cast("int").alias("score"))
+    return _repeat(grouped.select("post_id", "lang", "score", "_m"))

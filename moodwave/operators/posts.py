@@ -14,7 +14,6 @@ from moodwave.config import DEFAULT, JobConfig
 from moodwave.functions import hashtags as H
 from moodwave.functions import text as X
 from moodwave.functions.lexicon import LexiconSets
-from moodwave.operators import lexicon_join as LJ
 
 
 def label_of(lang: str | Column, cfg: JobConfig = DEFAULT) -> Column:
@@ -45,24 +44,6 @@ def routed_posts(posts: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     return posts.where(is_routed("lang", cfg) & F.col("text").isNotNull())
 
 
-def spread(df: DataFrame, *keys: str, probe: DataFrame | None = None) -> DataFrame:
-    """Hash-spread a batch input over the cluster's cores when its scan yields
-    fewer partitions than that (one Parquet row group is one partition).
-
-    Large inputs already scan in many partitions and pass through unchanged,
-    so this never adds a shuffle at scale. Hashing on the keys keeps the spread
-    deterministic when a task is retried. `probe`, if given, is the same input
-    before its filters: filters never change a scan's partition count, and the
-    bare scan is cheaper to plan.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if (probe if probe is not None else df).rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add columns computed exactly once.
 
@@ -109,7 +90,7 @@ def dominant_hashtag(posts: DataFrame) -> DataFrame:
 
 
 def score_hashtag_projection(posts: DataFrame, sets: LexiconSets) -> DataFrame:
-    routed = spread(routed_posts(posts).select("post_id", "created_at", "lang", "text"), "post_id")
+    routed = routed_posts(posts).select("post_id", "created_at", "lang", "text")
     df = with_hashtags(routed, cs=sets.count_and_score("lang", "text"))
     return df.select("post_id", "created_at", "lang", F.col("cs.score").alias("score"),
                      H.dominant_of(F.col("tags")).alias("hashtag"))
@@ -126,7 +107,7 @@ def word_polarity(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     return words.select("lang", "word", sets.polarity("lang", "word").alias("polarity"))
 
 
-def scored_posts(posts: DataFrame, sets: LexiconSets | DataFrame, cfg: JobConfig = DEFAULT,
+def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
                  time_col: str = "created_at", extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Posts -> non-neutral, hashtag-tagged observations (post_id, <time>, lang, score, hashtag).
 
@@ -137,26 +118,17 @@ def scored_posts(posts: DataFrame, sets: LexiconSets | DataFrame, cfg: JobConfig
     reaches the Parquet scan) and scoring runs only on survivors. On a stream
     every test runs inside the one-row generator instead, so no filter can be
     pushed below the event-time watermark and every input row advances it.
-
-    `sets` is the lexicon as in-plan sets, or, for word lists past the inline
-    bound, the (lang, kind, word) lexicon table, which is then joined
-    (batch only).
     """
     text = F.col("text")
     admit = is_routed("lang", cfg) & text.isNotNull() & X.has_hashtag(text) & X.mentions_keyword(text, cfg.keywords)
     cols = ["post_id", *([time_col] if time_col != "created_at" else []), "created_at", "lang", "text", *extra_cols]
     df = posts.select(*dict.fromkeys(cols))
-    if isinstance(sets, DataFrame):
-        scored = LJ.count_and_score(df.where(admit), sets)
-        kept = with_hashtags(scored.where((F.col("n_meaningful") > 0) & (F.col("score") != 0)))
-        return kept.select("post_id", *dict.fromkeys([time_col, "created_at"]), "lang", "score",
-                           H.dominant_of(F.col("tags")).alias("hashtag"), *extra_cols)
     cs = sets.count_and_score("lang", "text")
     if df.isStreaming:
         empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
         df = with_hashtags(df, cs=F.when(admit, cs).otherwise(empty))
     else:
-        df = with_hashtags(spread(df.where(admit), "post_id", time_col, probe=df), cs=cs)
+        df = with_hashtags(df.where(admit), cs=cs)
     kept = df.where((F.col("cs.n_meaningful") > 0) & (F.col("cs.score") != 0))
     return kept.select(
         "post_id", *dict.fromkeys([time_col, "created_at"]), "lang",

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from moodwave.config import DEFAULT, JobConfig
 from moodwave.operators import posts as P
 from moodwave.operators import windows as W
-from moodwave.plans.common import scoring_lexicon
+from moodwave.plans.common import lexicon_sets
 from moodwave.session import new_run_dir
 from moodwave.sinks import archive as A
 from moodwave.sinks import text as TS
 from moodwave.sources import tables
 
-# Most tasks writing one arrival batch's folder: bursts spread over this many files.
-BATCH_WRITERS = 4
-
 
 def raw_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every posts row to a fresh archive folder and return the archive read back."""
@@ -29,7 +26,7 @@ def raw_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay_summary(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The sentiment summary computed from the compressed JSON archive of the posts."""
     archived = raw_post_archive(spark, data_dir)
-    return W.sentiment_summary(P.scored_posts(archived, scoring_lexicon(spark, data_dir), cfg), cfg)
+    return W.sentiment_summary(P.scored_posts(archived, lexicon_sets(spark, data_dir), cfg), cfg)
 
 
 def raw_batch_text_dump(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -38,5 +35,5 @@ def raw_batch_text_dump(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     batch_end = F.window("received_at", cfg.slide).getField("end")
     lines = posts.select(batch_end.alias("batch_end"), A.json_lines(posts).alias("line"))
     path = new_run_dir(spark, "batch-dump")
-    TS.write_partitioned_lines(lines, path, ["batch_end"], spread=BATCH_WRITERS)
+    TS.write_partitioned_lines(lines, path, ["batch_end"])
     return TS.read_partitioned_lines(spark, path, {"batch_end": "timestamp"})

@@ -6,7 +6,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwave.functions.lexicon import LexiconSets, LexiconTooLarge
+from moodwave.functions.lexicon import LexiconSets
 from moodwave.session import table_path
 from moodwave.sources import tables
 from moodwave.sources.lexicon import lexicon_scan
@@ -23,7 +23,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_sets(spark: SparkSession, data_dir: str) -> LexiconSets:
-    """The word lists as in-plan hash sets, size-checked on load, loaded once per
+    """The word lists as in-plan hash sets, loaded once per
     session and version of the word-list files."""
     path = table_path(data_dir, "word_lists")
     key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
@@ -34,15 +34,6 @@ def lexicon_sets(spark: SparkSession, data_dir: str) -> LexiconSets:
     return _LOADED[key]
 
 
-def scoring_lexicon(spark: SparkSession, data_dir: str) -> LexiconSets | DataFrame:
-    """The lexicon for scoring: in-plan sets when within the inline bound, else
-    the lexicon table, which the scorers then join."""
-    try:
-        return lexicon_sets(spark, data_dir)
-    except LexiconTooLarge:
-        return lexicon(spark, data_dir)
-
-
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

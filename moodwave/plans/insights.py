@@ -39,7 +39,7 @@ def keyword_posts(posts: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
 
 def _keyword_scores(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
-    kp = P.spread(keyword_posts(tables.posts(spark, data_dir), cfg).select("post_id", "lang", "text"), "post_id")
+    kp = keyword_posts(tables.posts(spark, data_dir), cfg).select("post_id", "lang", "text")
     scored = P.materialize(kp, cs=lexicon_sets(spark, data_dir).count_and_score("lang", "text"))
     return scored.select("lang", F.col("cs.score").alias("score"))
 
@@ -53,9 +53,8 @@ def author_sentiment(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAUL
     account writing a large share of the feed is combined per task before the
     shuffle. Every buffer is fixed-width, so it never falls back to sorting.
     """
-    kp = P.spread(keyword_posts(tables.posts(spark, data_dir), cfg).select(
-        "post_id", "received_at", "author_id", F.col("author.followers").alias("followers"), "lang", "text"),
-        "post_id")
+    kp = keyword_posts(tables.posts(spark, data_dir), cfg).select(
+        "post_id", "received_at", "author_id", F.col("author.followers").alias("followers"), "lang", "text")
     scored = P.materialize(kp, cs=lexicon_sets(spark, data_dir).count_and_score("lang", "text"))
     score = F.col("cs.score")
     return scored.groupBy("author_id").agg(
@@ -102,7 +101,7 @@ def language_mix(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -
 
 def _keyword_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
     kp = keyword_posts(tables.posts(spark, data_dir), cfg).where(X.has_hashtag("text"))
-    return P.spread(kp.select("post_id", "created_at", "lang", "text"), "post_id").select(
+    return kp.select("post_id", "created_at", "lang", "text").select(
         "created_at", "lang", H.extract_hashtags("text").alias("tags"))
 
 
@@ -152,7 +151,7 @@ def hashtag_heavy_hitters(spark: SparkSession, data_dir: str, cfg: JobConfig = D
 
 def _keyword_meaningful_words(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
     sets = lexicon_sets(spark, data_dir)
-    kp = P.spread(keyword_posts(tables.posts(spark, data_dir), cfg).select("post_id", "lang", "text"), "post_id")
+    kp = keyword_posts(tables.posts(spark, data_dir), cfg).select("post_id", "lang", "text")
     return kp.select("lang", F.explode(sets.meaningful_words("lang", "text")).alias("word")), sets
 
 

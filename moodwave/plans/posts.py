@@ -20,8 +20,7 @@ from moodwave.sources import tables
 
 
 def _with_text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    df = tables.posts(spark, data_dir).where(F.col("text").isNotNull()).select(*cols)
-    return P.spread(df, "post_id")
+    return tables.posts(spark, data_dir).where(F.col("text").isNotNull()).select(*cols)
 
 
 def keyword_filter(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:

@@ -43,14 +43,12 @@ def sliding_counts_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = D
 
 
 def feed_posts_stream(feed: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Ingested posts of a feed stream, watermarked on created_at, redeliveries dropped.
+    """Ingested posts of a feed stream, watermarked on created_at.
 
-    Deduplication keys on (post_id, created_at): a redelivery carries the same
-    created_at, and its state is evicted once the watermark passes, after which
-    a late redelivery is itself dropped as late, so a post is never counted twice.
+    Redeliveries stay: they repeat a post's score and hashtag, and the summary counts each such group
+    once. Dropping them by state would also drop late posts whose windows are still open.
     """
-    posts = FD.posts_of(FD.parse(feed)).withWatermark("created_at", cfg.watermark)
-    return posts.dropDuplicates(["post_id", "created_at"])
+    return FD.posts_of(FD.parse(feed)).withWatermark("created_at", cfg.watermark)
 
 
 def feed_sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,

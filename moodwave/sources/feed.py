@@ -14,11 +14,6 @@ from pyspark.sql import types as T
 
 S = T.StringType()
 
-USER = T.StructType([
-    T.StructField("id", S), T.StructField("screen_name", S),
-    T.StructField("followers_count", S), T.StructField("verified", S),
-])
-
 DELETE = T.StructType([
     T.StructField("status", T.StructType([
         T.StructField("id", S), T.StructField("id_str", S), T.StructField("user_id", S),
@@ -32,10 +27,11 @@ PAYLOAD = T.StructType([
     T.StructField("id_str", S),
     T.StructField("text", S),
     T.StructField("lang", S),
-    T.StructField("user", USER),
+    # Optional parts stay text, so that one of an unexpected type does not spoil the post.
+    T.StructField("user", S),
     T.StructField("truncated", S),
     T.StructField("timestamp_ms", S),
-    T.StructField("extended_text", T.StructType([T.StructField("full_text", S)])),
+    T.StructField("extended_text", S),
     T.StructField("delete", DELETE),
     T.StructField("limit", T.StructType([T.StructField("track", S), T.StructField("timestamp_ms", S)])),
     T.StructField("_corrupt", S),
@@ -64,7 +60,9 @@ def parse(feed: DataFrame) -> DataFrame:
     df = _once(feed, doc=doc)
     d = F.col("doc")
     stripped = F.regexp_replace(payload, r"\A\s+|\s+\z", "")
-    object_shaped = stripped.startswith("{") & stripped.endswith("}")
+    # As the only element of a list, a document with anything after its closing brace does not parse.
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<id: string>>")) == 1
+    object_shaped = stripped.startswith("{") & stripped.endswith("}") & F.coalesce(alone, F.lit(False))
     post_id = F.coalesce(as_bigint(d["id"]), as_bigint(d["id_str"]))
     created = F.when(d["created_at"].rlike(CREATED_AT_SHAPE),
                      F.try_to_timestamp(F.substring(d["created_at"], 5, 64), F.lit(CREATED_AT_PATTERN)))
@@ -99,8 +97,8 @@ def posts_of(parsed: DataFrame) -> DataFrame:
         F.col("_created_at").alias("created_at"),
         F.col("arrived_at").alias("received_at"),
         d["lang"].alias("lang"),
-        F.coalesce(d["extended_text"]["full_text"], d["text"]).alias("text"),
-        as_bigint(d["user"]["id"]).alias("author_id"),
+        F.coalesce(F.get_json_object(d["extended_text"], "$.full_text"), d["text"]).alias("text"),
+        as_bigint(F.get_json_object(d["user"], "$.id")).alias("author_id"),
         "msg_id",
     )
 

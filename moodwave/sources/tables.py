@@ -93,6 +93,10 @@ def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_lists")
 
 
+# Input of one micro-batch: bounds the state that a replay of a large table builds up at once.
+BATCH_BYTES = "4g"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream: its files are the stream's input, in order.
 
@@ -103,6 +107,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(data_dir, name)
     return reader.parquet(path if _is_dir(spark, path) else _as_glob(path))
 

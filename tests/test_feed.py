@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from moodwave.sources import feed as FD
 from moodwave.sources import tables
 
@@ -97,3 +99,16 @@ def test_latest_version_stream_merge(spark, tmp_path):
     assert got == {1: "newest", 2: "x", 3: "y"}
     every = spark.createDataFrame([r for rows in runs for r in rows], tables.POSTS)
     assert latest_versions(every).count() == 3
+
+
+def test_payloads_with_trailing_text_or_odd_optional_fields(spark):
+    """Made-up payloads: text after the document is malformed; an optional field of another type leaves the post usable."""
+    post = '{"created_at":"Sat Mar 14 10:00:01 +0000 2026","id":%d,"text":"hi","lang":"en"%s}'
+    payloads = [post % (1, "") + ' {"x":1}', post % (2, "") + "}", post % (3, ',"user":"someone"'), post % (4, ',"extended_text":[1]'),
+                post % (5, ',"user":{"id":7},"extended_text":{"full_text":"longer"}')]
+    feed = spark.createDataFrame([(k, 0, p) for k, p in enumerate(payloads)], "msg_id long, channel int, payload string").withColumn(
+        "arrived_at", F.lit("2026-03-14 10:00:02").cast("timestamp"))
+    parsed = FD.parse(feed)
+    assert [r["reason"] for r in parsed.orderBy("msg_id").collect()] == ["malformed", "malformed", None, None, None]
+    rows = FD.posts_of(parsed).orderBy("post_id").collect()
+    assert [(r["post_id"], r["text"], r["author_id"]) for r in rows] == [(3, "hi", None), (4, "hi", None), (5, "longer", 7)]

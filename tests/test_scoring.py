@@ -116,25 +116,20 @@ def test_skip_empty_windows(spark):
     assert got == [("en", T0 + dt.timedelta(seconds=15)), ("en", T0 + dt.timedelta(seconds=20))]
 
 
-def test_scored_posts_with_lexicon_table_equals_inline_sets(spark, lexicon, sets):
-    inline = P.scored_posts(posts_df(spark), sets, NO_KEYWORD)
-    joined = P.scored_posts(posts_df(spark), lexicon, NO_KEYWORD)
-    assert sorted(tuple(r) for r in inline.collect()) == sorted(tuple(r) for r in joined.collect())
-
-
-def test_scored_posts_table_path_on_stored_posts(spark, sf001):
-    from moodwave.sources import tables
-    lex = lexicon_scan(tables.word_lists(spark, sf001))
-    posts = tables.posts(spark, sf001)
-    a = P.scored_posts(posts, LexiconSets.load(lex))
-    b = P.scored_posts(posts, lex)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_oversized_lexicon_is_refused_inline(spark, lexicon):
-    from moodwave.functions.lexicon import LexiconTooLarge
-    with pytest.raises(LexiconTooLarge):
-        LexiconSets.load(lexicon, max_entries=3)
+def test_scoring_with_a_lexicon_of_many_entries(spark):
+    """Made-up words: 210,000 negative entries beside one positive."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = F.concat(F.lit("zz"), *[F.substring(F.lit(letters), (F.floor(F.col("id") / 26 ** k) % 26 + 1).cast("int"), F.lit(1)) for k in range(4)])
+    many = spark.range(210_000).select(F.lit("en").alias("lang"), F.lit("neg").alias("kind"), word.alias("word"))
+    sets = LexiconSets.load(many.union(spark.createDataFrame([("en", "pos", "good")], many.schema)))
+    posts = spark.createDataFrame([(1, "en", "good zzaaaa zzbaaa day"), (2, "en", "good day")], "post_id long, lang string, text string")
+    assert {r["post_id"]: r["score"] for r in P.score_posts(posts, sets).collect()} == {1: -1, 2: 1}
+
+
+def test_no_text_above_the_word_join(spark, lexicon):
+    posts = spark.createDataFrame([(1, "en", "good day")], "post_id long, lang string, text string")
+    plan = LJ.score_posts(posts, lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    assert "text" not in plan[:plan.index("Generate")]
 
 
 def test_summary_per_keyword_counts_a_post_in_each_series(spark, sets, tmp_path):

@@ -149,8 +149,7 @@ def test_batch_scoring_plan_is_narrow_and_jvm_only(spark, sf001):
     posts = tables.posts(spark, sf001)
     plan = P.scored_posts(posts, sets)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    # The only exchange is the spread of a single-partition scan over the cores.
-    assert plan.count("Exchange") <= 1
+    assert "Exchange" not in plan
     scan = plan[plan.index("PushedFilters: "):]
     assert scan.startswith("PushedFilters: [In(lang, [en,it,pt])") and "IsNotNull(text)" in scan
     assert "ReadSchema: struct<post_id:bigint,created_at:timestamp,lang:string,text:string>" in plan
