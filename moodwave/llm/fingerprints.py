@@ -116,15 +116,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.expr("substring(text, 1, n_chars - third)"), F.expr("substring(next, 1, third)"))
     texts = (with_next(docs).withColumn("next", F.lead("text").over(order))
              .withColumns({"n_chars": F.length("text"), "third": third}).withColumn("edited", edited))
-    versions = texts.select("bucket", "guest", "doc_id", "n_chars", F.explode(F.array(
-        F.struct(F.lit(0).alias("version"), F.col("text"), F.lit(None).cast("string").alias("sha")),
-        F.struct(F.lit(1).alias("version"), F.coalesce("edited", F.lit("")).alias("text"), F.sha2("edited", 256).alias("sha")))).alias("v"))
-    keys = ["bucket", "guest", "doc_id", "n_chars", "version", "sha"]
-    prints = fingerprint_texts(versions.select("bucket", "guest", "doc_id", "n_chars", "v.*"), keys)
-    rows = (prints.groupBy("bucket", "guest", "doc_id", "n_chars")
-            .agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
-                 F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"), F.max("sha").alias("edited_sha256"))
-            .withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("guest = 0"))
+    # Words carry no more than these short keys; what else belongs to a document joins its fingerprints.
+    keys = ["bucket", "guest", "doc_id", "version"]
+    versions = texts.select(*keys[:3], F.posexplode(F.array("text", F.coalesce("edited", F.lit("")))).alias("version", "text"))
+    prints = (fingerprint_texts(versions, keys).groupBy("bucket", "guest", "doc_id")
+              .agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
+                   F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
+              .withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("guest = 0"))
+    rows = prints.join(texts.where("guest = 0").select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256")), "doc_id")
     return rows.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
                        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                        likeness("fingerprint", "next_fingerprint").alias("near_next"))
