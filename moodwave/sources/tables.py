@@ -94,7 +94,7 @@ def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Input of one micro-batch: bounds the state that a replay of a large table builds up at once.
-BATCH_BYTES = "4g"
+BATCH_BYTES = 4 << 30
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
