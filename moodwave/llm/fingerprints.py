@@ -11,8 +11,6 @@ Gamma numbers come from a table of quantiles, which spares a logarithm per draw.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +21,6 @@ SAMPLES = 64
 # Draws evaluated in one aggregate; more would exceed what the JVM compiles well.
 TOGETHER = 8
 LEVEL_BITS = 10
-CELLS = 4_096
 
 
 def constant(values: list, kind: str) -> Column:
@@ -80,53 +77,55 @@ def likeness(one: str, other: str) -> Column:
     return F.expr(same) / SAMPLES
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Buckets of neighbouring ids: bucket, guest, doc_id, text.
+def places(docs: DataFrame) -> DataFrame:
+    """doc_id, third (of its text's length) and the same of the document before it in descending order of ids.
 
-    Ids fall into buckets of about equal row counts. Each bucket also holds, as its guest, the first document after it in
-    descending order (after the last, the very first), so every document finds the next one in its bucket.
+    Before the first comes the last. Only ids and lengths are put in order, in as many ranges as shuffles have partitions;
+    the ranges are linked by one row each.
+    """
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    third = F.floor(F.length(F.coalesce("text", F.lit(""))) / 3).cast("int")
+    ids = tables.stored(docs.select("doc_id", third.alias("third")).repartitionByRange(ranges, F.desc("doc_id"))
+                        .withColumn("range", F.spark_partition_id()), "id-ranges")
+    row, ends = F.struct("doc_id", "third"), Window.orderBy("range")
+    last = ids.groupBy("range").agg(F.min(row).alias("last"))
+    last = last.select("range", F.coalesce(F.lag("last").over(ends), F.max_by("last", "range").over(Window.partitionBy())).alias("last"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("range").orderBy(F.desc("doc_id"))), "last")
+    return (ids.join(last, "range").withColumn("before", before)
+            .select("doc_id", "third", F.col("before.doc_id").alias("before_id"), F.col("before.third").alias("before_third")))
+
+
+def edited_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """doc_id, text and edited: the text with its last third replaced by the start of the next document.
+
+    Each text moves once, and its start once more, to the document before it. Words take far more memory than texts, so
+    there are more partitions than usual.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = 1 if low is None else (high - low) // CELLS + 1
-    cell = F.floor((F.col("doc_id") - F.lit(low or 0)) / width).cast("int")
-    counts = sorted((row["cell"], row["n"], row["top"]) for row in docs.groupBy(cell.alias("cell")).agg(
-        F.count("*").alias("n"), F.max("doc_id").alias("top")).collect())
-    share = math.ceil(sum(n for _, n, _ in counts) / min(buckets, CELLS)) if counts else 1
-    bucket_of, tops, filled = [0] * CELLS, [low or 0], 0
-    for at, n, top in counts:
-        if filled >= share:
-            tops.append(top)
-            filled = 0
-        bucket_of[at] = len(tops) - 1
-        tops[-1] = top
-        filled += n
-    own = constant(bucket_of, "int")[cell]
-    host = F.when(F.col("doc_id") == constant(tops, "long")[own], F.pmod(own + 1, F.lit(len(tops))))
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.posexplode(F.array_compact(F.array(own, host))).alias("guest", "bucket")))
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(parts, "doc_id").join(placed, "doc_id")
+    starts = texts.select(F.col("before_id").alias("doc_id"), F.expr("substring(text, 1, before_third)").alias("start"))
+    return texts.join(starts.repartition(parts, "doc_id"), "doc_id").select(
+        "doc_id", "text", F.concat(F.expr("substring(text, 1, length(text) - third)"), "start").alias("edited"))
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited text, whose last third comes from the next document.
 
-    docs needs doc_id (unique) and text. Null texts count as empty.
+    The next document is the one with the next smaller id; after the smallest comes the largest. docs needs doc_id (unique)
+    and text. Null texts count as empty.
     """
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.expr("substring(text, 1, n_chars - third)"), F.expr("substring(next, 1, third)"))
-    texts = (with_next(docs).withColumn("next", F.lead("text").over(order))
-             .withColumns({"n_chars": F.length("text"), "third": third}).withColumn("edited", edited))
+    placed = tables.stored(places(docs), "places")
+    texts = edited_texts(docs, placed)
     # Words carry no more than these short keys; what else belongs to a document joins its fingerprints.
-    keys = ["bucket", "guest", "doc_id", "version"]
-    versions = texts.select(*keys[:3], F.posexplode(F.array("text", F.coalesce("edited", F.lit("")))).alias("version", "text"))
-    prints = (fingerprint_texts(versions, keys).groupBy("bucket", "guest", "doc_id")
-              .agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
-                   F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
-              .withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("guest = 0"))
-    rows = prints.join(texts.where("guest = 0").select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256")), "doc_id")
-    return rows.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint",
-                       likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                       likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    versions = texts.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    prints = tables.stored(fingerprint_texts(versions, ["doc_id", "version"]).groupBy("doc_id").agg(
+        F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint")), "fingerprints")
+    following = prints.join(placed, "doc_id").select(F.col("before_id").alias("doc_id"), F.col("fingerprint").alias("next_fingerprint"))
+    facts = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    return facts.join(prints, "doc_id").join(following, "doc_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
