@@ -107,6 +107,25 @@ def word_polarity(posts: DataFrame, sets: LexiconSets) -> DataFrame:
     return words.select("lang", "word", sets.polarity("lang", "word").alias("polarity"))
 
 
+def is_candidate(cfg: JobConfig) -> Column:
+    """The tests of a post that need no word list: routed language, a keyword and a hashtag."""
+    text = F.col("text")
+    return is_routed("lang", cfg) & text.isNotNull() & X.has_hashtag(text) & X.mentions_keyword(text, cfg.keywords)
+
+
+def score_candidates(sets: LexiconSets, cfg: JobConfig) -> Column:
+    """Word count and score of candidates; zeros for other posts."""
+    empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
+    return F.when(is_candidate(cfg), sets.count_and_score("lang", "text")).otherwise(empty)
+
+
+def score_versions(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """(post_id, created_at, received_at, lang, score, hashtag) of every row; score 0 where scored_posts would drop it."""
+    df = posts.select("post_id", "created_at", "received_at", "lang", "text")
+    return with_hashtags(df, cs=score_candidates(sets, cfg)).select(
+        "post_id", "created_at", "received_at", "lang", F.col("cs.score").alias("score"), H.dominant_of(F.col("tags")).alias("hashtag"))
+
+
 def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
                  time_col: str = "created_at", extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Posts -> non-neutral, hashtag-tagged observations (post_id, <time>, lang, score, hashtag).
@@ -119,16 +138,12 @@ def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,
     every test runs inside the one-row generator instead, so no filter can be
     pushed below the event-time watermark and every input row advances it.
     """
-    text = F.col("text")
-    admit = is_routed("lang", cfg) & text.isNotNull() & X.has_hashtag(text) & X.mentions_keyword(text, cfg.keywords)
     cols = ["post_id", *([time_col] if time_col != "created_at" else []), "created_at", "lang", "text", *extra_cols]
     df = posts.select(*dict.fromkeys(cols))
-    cs = sets.count_and_score("lang", "text")
     if df.isStreaming:
-        empty = F.struct(F.lit(0).alias("n_meaningful"), F.lit(0).alias("score"))
-        df = with_hashtags(df, cs=F.when(admit, cs).otherwise(empty))
+        df = with_hashtags(df, cs=score_candidates(sets, cfg))
     else:
-        df = with_hashtags(df.where(admit), cs=cs)
+        df = with_hashtags(df.where(is_candidate(cfg)), cs=sets.count_and_score("lang", "text"))
     kept = df.where((F.col("cs.n_meaningful") > 0) & (F.col("cs.score") != 0))
     return kept.select(
         "post_id", *dict.fromkeys([time_col, "created_at"]), "lang",

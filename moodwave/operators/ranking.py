@@ -44,13 +44,12 @@ def window_top_k_report(counts: DataFrame, cfg: JobConfig = DEFAULT) -> DataFram
     title = None
     for code, name in cfg.report_titles.items():
         title = F.when(F.col("lang") == code, F.lit(name)) if title is None else title.when(F.col("lang") == code, F.lit(name))
-    header = top.where(F.col("rank") == 1).select(
-        "window_end", "lang", F.lit(0).alias("line_no"),
-        F.format_string(f"%s in last {minutes} min. (%d total):", title, F.col("total")).alias("line"))
-    body = top.select(
-        "window_end", "lang", F.col("rank").cast("int").alias("line_no"),
-        F.format_string("Score: %d ( %d tweets) - Hashtag: %s", "score", "n", "hashtag").alias("line"))
-    return header.unionByName(body)
+    header = F.struct(F.lit(0).alias("line_no"),
+                      F.format_string(f"%s in last {minutes} min. (%d total):", title, F.col("total")).alias("line"))
+    body = F.struct(F.col("rank").cast("int").alias("line_no"),
+                    F.format_string("Score: %d ( %d tweets) - Hashtag: %s", "score", "n", "hashtag").alias("line"))
+    lines = F.when(F.col("rank") == 1, F.array(header, body)).otherwise(F.array(body))
+    return top.select("window_end", "lang", F.inline(lines))
 
 
 def doubled_projection(counts: DataFrame) -> DataFrame:

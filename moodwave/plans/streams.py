@@ -8,6 +8,8 @@ the live jobs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwave.config import DEFAULT, JobConfig
@@ -20,18 +22,26 @@ from moodwave.sources import tables
 from moodwave.streaming import summary as SS
 
 REPLAY = {"availableNow": True}
+# Redelivered copies keep their first arrival time and follow up to 20 seconds later.
+ARRIVAL = replace(DEFAULT, watermark_seconds=30)
 
 
 def sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, time_col: str = "created_at") -> DataFrame:
     """The sentiment summary computed by the continuous job, replayed over the stored posts."""
     run = new_run_dir(spark, "summary-stream")
     source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
-    rows = SS.summary_stream(source, lexicon_sets(spark, data_dir), cfg)
+    rows = SS.summary_stream(source, lexicon_sets(spark, data_dir), cfg, time_col)
     SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True).awaitTermination()
     return SS.read_rows(spark, f"{run}/out", W.SUMMARY_COLUMNS)
 
 
+def sentiment_summary_arrival_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = ARRIVAL,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The continuous summary with windows and watermark on arrival time (received_at)."""
+    return sentiment_summary_stream(spark, data_dir, cfg, max_files_per_trigger, time_col="received_at")
+
+
 def sliding_counts_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Sliding-window group counts computed by a stream, replayed over the stored posts."""

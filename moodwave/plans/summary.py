@@ -19,7 +19,7 @@ from moodwave.operators import ranking as R
 from moodwave.operators import versions as V
 from moodwave.operators import windows as W
 from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon_sets
-from moodwave.session import new_run_dir
+from moodwave.session import new_run_dir, stored
 from moodwave.sinks import text as TS
 from moodwave.sources import tables
 
@@ -70,10 +70,13 @@ def summary_per_keyword(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
 
 
 def summary_deduplicated(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The summary over the latest version of each post instead of every delivery."""
-    posts = tables.posts(spark, data_dir).select("post_id", "created_at", "received_at", "lang", "text")
-    latest = V.latest_versions(posts)
-    return W.sentiment_summary(P.scored_posts(latest, lexicon_sets(spark, data_dir), cfg), cfg)
+    """The summary over the latest version of each post instead of every delivery.
+
+    Every version is scored first, so that texts stay out of the shuffle. A latest version that does not count still
+    replaces older ones that would.
+    """
+    versions = P.score_versions(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg)
+    return W.sentiment_summary(V.latest_versions(versions).where(F.col("score") != 0), cfg)
 
 
 def tumbling_batches(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -84,7 +87,8 @@ def tumbling_batches(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAUL
 
 def skip_empty_windows(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per language, the window ends inside its active span with no summary row."""
-    return W.skip_empty_windows(sentiment_summary(spark, data_dir, cfg), cfg)
+    summary = stored(sentiment_summary(spark, data_dir, cfg), new_run_dir(spark, "summary"))
+    return W.skip_empty_windows(summary, cfg)
 
 
 def rank_by_count(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -109,8 +113,9 @@ def doubled_projection(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFA
 
 def summary_report_lines(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Report lines of the summary, also written as text with one folder per label."""
-    lines = R.summary_report_lines(sentiment_summary(spark, data_dir, cfg), cfg)
-    TS.write_lines_by_label(lines, new_run_dir(spark, "report-lines"))
+    run = new_run_dir(spark, "report")
+    lines = R.summary_report_lines(stored(sentiment_summary(spark, data_dir, cfg), f"{run}/summary"), cfg)
+    TS.write_lines_by_label(lines, f"{run}/lines")
     return lines
 
 

@@ -31,17 +31,17 @@ from moodwave.operators import windows as W
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def counts_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+def counts_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT, time_col: str = "created_at") -> DataFrame:
     """Streaming sliding-window group counts (window_end, lang, score, hashtag, n).
 
     In append mode a window's groups are emitted once, when the watermark
     passes the window's end, and all of them in the same micro-batch.
     """
-    scored = P.scored_posts(posts.withWatermark("created_at", cfg.watermark), sets, cfg)
-    return W.with_window_end(W.sliding_counts(scored, cfg)).select(*W.COUNT_COLUMNS)
+    scored = P.scored_posts(posts.withWatermark(time_col, cfg.watermark), sets, cfg, time_col)
+    return W.with_window_end(W.sliding_counts(scored, cfg, time_col)).select(*W.COUNT_COLUMNS)
 
 
-def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT, time_col: str = "created_at") -> DataFrame:
     """The stream behind the continuous summary: closed windows' group counts.
 
     Start it with `start(..., summarize=True)`: each micro-batch holds every
@@ -49,7 +49,7 @@ def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT
     aggregate of the batch. This needs one state store (the group counts)
     instead of a second one for the summary.
     """
-    return counts_stream(posts, sets, cfg)
+    return counts_stream(posts, sets, cfg, time_col)
 
 
 def summarize_closed(counts: DataFrame) -> DataFrame:

@@ -35,6 +35,18 @@ def test_summary_deduplicated_never_counts_more(spark, odd):
     assert joined.where(F.col("n_posts").isNull() | (F.col("dedup") > F.col("n_posts"))).count() == 0
 
 
+def test_summary_deduplicated_equals_scoring_the_latest_versions(spark, odd):
+    posts, sets = tables.posts(spark, odd), lexicon_sets(spark, odd)
+    # Made up for the test: a later version of some posts that no longer mentions a keyword.
+    last = posts.agg(F.max("received_at")).first()[0]
+    revoked = posts.where("post_id % 7 = 0").withColumns({"text": F.lit("nothing here"), "received_at": F.lit(last) + F.expr("interval 1 day")})
+    posts = posts.dropDuplicates(["post_id", "received_at"]).unionByName(revoked.dropDuplicates(["post_id"]))
+    want = P.scored_posts(latest_versions(posts), sets).select("post_id", "created_at", "lang", "score", "hashtag")
+    got = latest_versions(P.score_versions(posts, sets)).where("score <> 0").select(*want.columns)
+    assert want.count() > 0 and want.where("post_id % 7 = 0").count() == 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_lexicon_label_agreement_brute_force(spark, sf001):
     got = {(r["lang"], r["consensus"], r["predicted"]): r["n"]
            for r in labels.lexicon_label_agreement(spark, sf001).collect()}

@@ -27,6 +27,12 @@ def test_summary_and_counts_streams(spark, odd):
     assert _same(streams.sliding_counts_stream(spark, odd), counts)
 
 
+def test_arrival_summary_stream(spark, odd):
+    last = tables.posts(spark, odd).agg(F.max("received_at")).first()[0]
+    batch = summary.sentiment_summary_arrival(spark, odd).where(F.col("window_end") <= F.lit(last - dt.timedelta(seconds=30)))
+    assert _same(streams.sentiment_summary_arrival_stream(spark, odd), batch)
+
+
 def test_feed_summary_stream(spark, odd):
     ingested = feed.feed_ingest(spark, odd)
     batch = W.sentiment_summary(P.scored_posts(ingested, lexicon_sets(spark, odd)))
