@@ -27,6 +27,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "f
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # Elements whose content a reader never sees as text.
 SILENT = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "title", "select", "textarea", "button"}
+# What may begin inside a head; anything else ends a head whose closing tag was left out.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # An opening tag ends an open element of its kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -67,6 +69,8 @@ class Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
+        if tag not in IN_HEAD:
+            self.leave_head(tag == "body")
         if tag not in INLINE:
             self.texts.append((self.open[-1], " " if tag == "br" else None))
         if tag in VOID:
@@ -89,7 +93,15 @@ class Tree(HTMLParser):
                 del self.open[k:]
                 break
 
+    def leave_head(self, at_any_depth: bool = False) -> None:
+        """Close an open head; unless at_any_depth, only if nothing inside it is open."""
+        tags = [self.elements[k].tag for k in self.open]
+        if tags[-1] == "head" or at_any_depth and "head" in tags:
+            del self.open[tags.index("head"):]
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not any(self.elements[k].tag in SILENT for k in self.open):
             self.elements[self.open[-1]].letters += len(data.strip())
             self.texts.append((self.open[-1], data))

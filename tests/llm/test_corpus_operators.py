@@ -222,6 +222,14 @@ def test_main_text_of_layouts():
     assert [main_text.extract(odd, model) for odd in (None, "", "<p>", "<<<>>>&#x;")][:3] == ["", "", ""]
 
 
+@pytest.mark.parametrize("begin", ["<body>", "<body><div>", "<div>", "<img src=x>", ""])
+def test_main_text_without_a_closing_head_tag(begin):
+    model = main_text.TreeModel.of(main_text.training_pages())
+    text = "Words that go on for a good while to say something about the matter at hand. " * 4
+    head = "<!doctype html><html><head><meta charset=utf-8><title>T</title><noscript><img src=y></noscript><style>p{}</style>"
+    assert main_text.extract(f"{head}{begin}<article><h1>Title</h1><p>{text}</article>", model) == f"Title {text}".strip()
+
+
 def test_empty_tables(spark):
     docs = table(spark, ODD).limit(0)
     path = tokenizer_file("word_bpe_49k.json")
