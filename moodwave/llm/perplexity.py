@@ -1,33 +1,45 @@
-"""Quality rules: repetition and length rules, then bands of n-gram perplexity per language.
+"""Quality rules: repetition and length rules, then bands of word perplexity per language.
 
-The language model is a modified Kneser-Ney model of ORDER characters per language. Characters fall into 32
-classes, so a model has at most 32**ORDER entries however large the corpus is. Spark counts the
-n-grams of all documents, and the model keeps them in arrays sorted by n-gram key. Characters that prose does
-without count as unknown at a fixed cost: else a corpus full of junk marks would teach the model to expect them.
-A language's bands follow the spread of its documents' log perplexity.
+The language model is an interpolated Kneser-Ney model of word pairs, one per language. Its counts are a distributed
+table with one row per pair of words, so it grows with the corpus; only a few totals per language reach the driver.
+A pair counts once per document, and every pair is taken to occur in one document fewer than it does: a document
+is judged by what the others say, and gibberish cannot vouch for itself. Marks that prose does without cost a
+fixed amount: else a corpus full of junk marks would teach the model to expect them.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwave.llm import tables
+from moodwave.llm.shingles import mixed
 
-ORDER = 4
-BITS = 5
-UNKNOWN = 31
-UNKNOWN_COST = -BITS * np.log(2)
-# Texts that are turned into n-grams at once.
+MARK_COST = 20.0
+# Texts whose word pairs are handed to Spark at once.
 TOGETHER = 200
 SYMBOLS = b"#*$%&|<>"
 NO_LANGUAGE = "und"
+# Scripts written without spaces, whose characters count as words: Thai to Lao, Burmese, Khmer, kana, Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
+
+def characters(kinds: str, but: str) -> str:
+    """Characters up to U+FFFF of these Unicode categories, outside the set `but`, for use inside a regular expression's brackets."""
+    return re.escape("".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] in kinds and not re.match(f"[{but}]", c)))
+
+
+LETTERS = "_\U00010000-\U0001efff" + characters("LMN", UNSPACED)
+WORD = re.compile(f"[{UNSPACED}]|[{LETTERS}]+")
+MARK = re.compile(rf"[^\s{UNSPACED}{LETTERS}{characters('P', '#*%&@')}]")
 
 
 @dataclass(frozen=True)
@@ -39,139 +51,65 @@ class Options:
     band: float = 12.0
 
 
-def character_classes() -> np.ndarray:
-    """Class of each code point below 0x250: white space, a to z without accents, other letters, digits, stops, marks, unknown."""
-    classes = np.full(0x250, UNKNOWN, np.int64)
-    for point in range(0x250):
-        letter = unicodedata.normalize("NFD", chr(point).lower())[0]
-        if letter.isspace():
-            classes[point] = 0
-        elif "a" <= letter <= "z":
-            classes[point] = ord(letter) - 96
-        elif letter.isalpha():
-            classes[point] = 27
-        elif letter.isdigit():
-            classes[point] = 28
-        elif letter in ".,":
-            classes[point] = 29
-        elif letter in "!?;:'\"()-":
-            classes[point] = 30
-    return classes
-
-
-CLASSES = character_classes()
-
-
-def ngrams(texts: Sequence[str]) -> np.ndarray:
-    """Keys of the n-grams that end at each character of all texts in a row; each text starts after white space."""
-    pad = " " * (ORDER - 1)
-    points = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le"), np.uint32)
-    codes = CLASSES[np.minimum(points, 0x24F)]
-    keys = codes[ORDER - 1:].copy()
-    for k in range(1, ORDER):
-        keys |= codes[ORDER - 1 - k:len(codes) - k] << (BITS * k)
-    inside = np.ones(len(codes), bool)
-    ends = np.cumsum([len(text) + len(pad) for text in texts])
-    for k in range(len(pad)):
-        inside[np.concatenate([[0], ends[:-1]]).astype(np.int64) + k] = False
-    return keys[inside[ORDER - 1:]]
+def word_pairs(text: str, seed: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring words of a text: key, first word, second word, occurrences. The first word follows the seed."""
+    words = WORD.findall(text.lower())
+    second = mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) + seed)
+    first = np.concatenate([[seed], second[:-1]]).astype(np.uint64) if words else second
+    keys, at, counts = np.unique(mixed(first) + second, return_index=True, return_counts=True)
+    return keys, first[at], second[at], counts
 
 
 def counted(docs: DataFrame) -> DataFrame:
-    """Occurrences of each n-gram per language (lang, key, n); each task adds up its own before the shuffle."""
+    """The distinct word pairs of each document (doc_id, lang, pair, first, second, n)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                own = totals.setdefault(str(lang), np.zeros(1 << (BITS * ORDER), np.int64))
-                for k in range(0, len(texts), TOGETHER):
-                    own += np.bincount(ngrams(list(texts[k:k + TOGETHER])), minlength=len(own))
-        for lang, own in totals.items():
-            keys = np.flatnonzero(own)
-            yield pd.DataFrame({"lang": lang, "key": keys, "n": own[keys]})
-
-    rows = docs.where(F.length("text") > 0).select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return rows.mapInPandas(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and at least 3."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+            for k in range(0, len(batch), TOGETHER):
+                some = batch[k:k + TOGETHER]
+                found = [word_pairs(text, np.uint64(xxhash.xxh3_64_intdigest(lang))) for text, lang in zip(some["text"], some["lang"])]
+                rows = np.repeat(np.arange(len(some)), [len(own[0]) for own in found])
+                pair, first, second, n = (np.concatenate(part) for part in zip(*found))
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[rows], "lang": some["lang"].to_numpy()[rows], "pair": pair.view(np.int64),
+                                    "first": first.view(np.int64), "second": second.view(np.int64), "n": n.astype(np.int32)})
+
+    rows = docs.where("doc_id is not null and length(text) > 0").select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    return rows.mapInPandas(count, "doc_id long, lang string, pair long, first long, second long, n int")
+
+
+def with_discounts(rows: DataFrame, count: str) -> DataFrame:
+    """Adds to rows with a lang and a count what remains of the count after the modified Kneser-Ney discount (left)."""
+    seen = rows.groupBy("lang").agg(*(F.count(F.when(F.col(count) == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    n1, n2, n3, n4 = (F.greatest(F.lit(1), F.col(f"n{k}")) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.9, 1.8, 2.7])
-
-
-@dataclass(frozen=True)
-class KneserNey:
-    """Per order, from one character up: sorted n-gram keys with log probabilities, sorted contexts with log back-off weights."""
-
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    @staticmethod
-    def of(keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Model of the n-grams with these sorted keys; shorter ones count the different characters before them."""
-        tables_of = [(keys, counts)]
-        for order in range(ORDER - 1, 0, -1):
-            keys, counts = np.unique(keys & ((1 << (BITS * order)) - 1), return_counts=True)
-            tables_of.append((keys, counts))
-        levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for keys, counts in reversed(tables_of):
-            contexts, owner = np.unique(keys >> BITS, return_inverse=True)
-            totals = np.bincount(owner, counts)
-            cut = discounts(counts)[np.minimum(counts, 3)]
-            rest = np.bincount(owner, cut) / totals
-            lower = np.exp(KneserNey(levels).log_probabilities(keys & ((1 << (BITS * len(levels))) - 1)))
-            chance = (counts - cut) / totals[owner] + rest[owner] * lower
-            levels.append((keys, np.log(chance).astype(np.float32), contexts, np.log(np.maximum(rest, 1e-9)).astype(np.float32)))
-        return KneserNey(levels)
-
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """Log probability of each n-gram's last character after the ones before it."""
-        found = np.full(len(keys), UNKNOWN_COST)
-        for order, (known, chances, contexts, rests) in enumerate(self.levels, 1):
-            own = keys & ((1 << (BITS * order)) - 1)
-            at = np.minimum(np.searchsorted(contexts, own >> BITS), len(contexts) - 1)
-            found = found + np.where(contexts[at] == own >> BITS, rests[at], 0)
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            found = np.where(known[at] == own, chances[at], found)
-        return found
-
-
-def models(counts: DataFrame) -> dict[str, np.ndarray]:
-    """Log probability of every possible n-gram, in the order of the keys, for each language."""
-    rows = counts.toPandas().sort_values(["lang", "key"])
-    every = np.arange(1 << (BITS * ORDER))
-    known = (every & ((1 << BITS) - 1)) != UNKNOWN
-    return {str(lang): np.where(known, KneserNey.of(own["key"].to_numpy(), own["n"].to_numpy()).log_probabilities(every), UNKNOWN_COST)
-            .astype(np.float32) for lang, own in rows.groupby("lang")}
-
-
-def text_perplexities(texts: Sequence[str], chances: np.ndarray) -> np.ndarray:
-    """Mean negative log probability per character of each text; NaN for empty ones."""
-    sizes = np.array([len(text) for text in texts])
-    sums = np.zeros(len(texts))
-    full = np.flatnonzero(sizes)
-    if len(full):
-        sums[full] = np.add.reduceat(chances[ngrams(texts)], (np.cumsum(sizes) - sizes)[full], dtype=float)
-    return np.where(sizes > 0, -sums / np.maximum(sizes, 1), np.nan)
-
-
-def log_perplexity(text: Column, lang: Column, by_language: dict[str, np.ndarray]) -> Column:
-    """Mean negative log probability per character under the language's model; null for texts without characters."""
-
-    @F.pandas_udf("double")
-    def scores(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        found = pd.Series(np.nan, texts.index)
-        for name, own in texts.fillna("").groupby(langs):
-            if name in by_language:
-                for k in range(0, len(own), TOGETHER):
-                    some = own[k:k + TOGETHER]
-                    found[some.index] = text_perplexities(list(some), by_language[name])
-        return found
-
-    score = scores(text, F.coalesce(lang, F.lit(NO_LANGUAGE)))
-    return F.when(~F.isnan(score), score)
+    cuts = [F.greatest(F.lit(0.1 * k), F.least(F.lit(0.9 * k), cut)) for k, cut in
+            ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+    seen = seen.select("lang", F.array(F.lit(0.0), *cuts).alias("cuts"))
+    return (rows.join(F.broadcast(seen), "lang")
+            .withColumn("left", F.col(count) - F.col("cuts")[F.least(F.col(count), F.lit(3)).cast("int")]).drop("cuts"))
+
+
+def pair_costs(pairs: DataFrame) -> DataFrame:
+    """Negative log probability of each pair's second word after its first (pair, cost), from counted rows."""
+    known = tables.stored(pairs.groupBy("lang", "pair", "first", "second").agg((F.count("*") - 1).alias("others")), "word-pairs")
+    known = with_discounts(known, "others")
+    # Lower order: after how many different words a word stands.
+    words = known.groupBy("lang", "second").agg(F.count(F.when(F.col("others") > 0, 1)).alias("before"))
+    words = with_discounts(tables.stored(words, "words"), "before")
+    whole = words.groupBy("lang").agg(F.greatest(F.lit(1), F.sum("before")).alias("all"), F.sum("left").alias("all_left"),
+                                      F.count("*").alias("vocabulary"))
+    words = words.join(F.broadcast(whole), "lang").select(
+        "second", ((F.col("left") + (F.col("all") - F.col("all_left")) / F.col("vocabulary")) / F.col("all")).alias("chance"))
+    contexts = known.groupBy("first").agg(F.sum(F.col("others") + 1).alias("total"), F.sum("left").alias("total_left"))
+    chance = (F.col("left") + (F.col("total") - F.col("total_left")) * F.col("chance")) / F.col("total")
+    return known.join(contexts.hint("merge"), "first").join(words.hint("merge"), "second").select("pair", (-F.log(chance)).alias("cost"))
+
+
+def perplexities(docs: DataFrame) -> DataFrame:
+    """Summed cost of each document's words and their number (doc_id, cost, words); none for documents without words."""
+    pairs = counted(docs)
+    return (pairs.select("doc_id", "pair", "n").join(pair_costs(pairs).hint("merge"), "pair")
+            .groupBy("doc_id").agg(F.sum(F.col("n") * F.col("cost")).alias("cost"), F.sum("n").alias("words")))
 
 
 def repetition(text: str | None) -> tuple[int, int, int, int, int]:
@@ -208,28 +146,28 @@ def repeated_words(words: list[bytes], window: int = 8) -> int:
 
 
 def judge(docs: DataFrame, options: Options = Options()) -> DataFrame:
-    """Per document of docs (doc_id, text, lang) the counts of the base rules, base_failed and kept.
+    """Per document of docs (doc_id, text, lang) the counts of the base rules, log_perplexity, base_failed and kept.
 
-    A document is kept if it passes the base rules and its log perplexity lies within its language's band.
-    Documents with a null lang form a language of their own. An empty table gives no rows.
+    log_perplexity is the mean cost of a word or junk mark. A document is kept if it passes the base rules and its log
+    perplexity lies within its language's band. Documents with a null lang form a language of their own. Needs unique doc_id.
     """
-    by_language = models(counted(docs))
 
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, marks long")
     def rules(texts: pd.Series) -> pd.DataFrame:
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        return pd.DataFrame([repetition(text) for text in texts], columns=names)
-
-    lang = F.coalesce("lang", F.lit(NO_LANGUAGE))
-    rows = tables.stored(
-        docs.select("doc_id", lang.alias("lang"), rules("text").alias("rule"), log_perplexity(F.col("text"), F.col("lang"), by_language)
-                    .alias("log_perplexity")).select("doc_id", "lang", "rule.*", "log_perplexity"), "perplexity")
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "marks"]
+        return pd.DataFrame([(*repetition(text), len(MARK.findall(text or ""))) for text in texts], columns=names)
+
+    ruled = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), rules("text").alias("rule")).select("doc_id", "lang", "rule.*")
+    units = F.coalesce("words", F.lit(0)) + F.col("marks")
+    cost = F.coalesce("cost", F.lit(0.0)) + MARK_COST * F.col("marks")
+    rows = tables.stored(ruled.join(perplexities(docs), "doc_id", "left")
+                         .withColumn("log_perplexity", F.when(units > 0, cost / units)).drop("cost", "words", "marks"), "perplexity")
     failed = ((F.col("n_words") < options.least_words)
               | (100 * F.col("n_repeat_words") > options.most_repeated_percent * F.col("n_words")))
     rows = rows.withColumn("base_failed", failed)
-    quartiles = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000)
+    tails = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000)
     bands = {row["lang"]: row["q"] for row in
-             rows.where(~failed).groupBy("lang").agg(quartiles.alias("q")).collect() if row["q"]}
+             rows.where(~failed).groupBy("lang").agg(tails.alias("q")).collect() if row["q"]}
     within = F.lit(False)
     for name, (low, middle, high) in bands.items():
         width = options.band * max(high - low, 0.01)

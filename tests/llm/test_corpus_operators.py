@@ -184,6 +184,26 @@ def test_quality_counts_and_bands(spark):
     assert not any(row["kept"] for row in rows[:5])
 
 
+def test_quality_sees_word_choice_and_word_order_in_any_script(spark):
+    # Made-up language: each of 60 Cyrillic words is followed by one of six others.
+    rnd, words = random.Random(3), list(dict.fromkeys(prose(1, 90, "абвгдеиклмнопрст").split()))[:60]
+    follows = {word: rnd.sample(words, 6) for word in words}
+
+    def speech(length):
+        said = [rnd.choice(words)]
+        while len(said) < length:
+            said.append(rnd.choice(follows[said[-1]]))
+        return said
+
+    mixed = speech(150)
+    rnd.shuffle(mixed)
+    junk = " ".join(f"{word} \U0001f600\ufffd" for word in speech(150))
+    texts = [*(" ".join(speech(150)) for _ in range(60)), " ".join(mixed), prose(2, 150, "абвгдеиклмнопрст"), junk]
+    rows = sorted(perplexity.judge(table(spark, texts)).collect(), key=lambda row: row["doc_id"])
+    assert not any(row["base_failed"] for row in rows)
+    assert min(row["log_perplexity"] for row in rows[60:]) > 1.3 * max(row["log_perplexity"] for row in rows[:60])
+
+
 def test_toxicity_learns_insults_and_null_texts_score_the_prior(spark):
     texts = [prose(k, 60) + (" vilefool grubworm" if k % 5 == 0 else "") for k in range(300)] + ODD
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(200)] + [(5, 1), (201, None)], "doc_id long, toxic int")
