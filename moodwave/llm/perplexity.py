@@ -44,11 +44,11 @@ MARK = re.compile(rf"[^\s{UNSPACED}{LETTERS}{characters('P', '#*%&@')}]")
 
 @dataclass(frozen=True)
 class Options:
-    """Base rules, and the width of a band in interquartile ranges around the median."""
+    """Base rules, and how far a band reaches beyond the median, in distances of the outer tenth on that side."""
 
     least_words: int = 20
     most_repeated_percent: int = 30
-    band: float = 12.0
+    band: float = 3.0
 
 
 def word_pairs(text: str, seed: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -165,13 +165,13 @@ def judge(docs: DataFrame, options: Options = Options()) -> DataFrame:
     failed = ((F.col("n_words") < options.least_words)
               | (100 * F.col("n_repeat_words") > options.most_repeated_percent * F.col("n_words")))
     rows = rows.withColumn("base_failed", failed)
-    tails = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000)
+    tails = F.percentile_approx("log_perplexity", F.array(*map(F.lit, (0.1, 0.5, 0.9))), 1000)
     bands = {row["lang"]: row["q"] for row in
              rows.where(~failed).groupBy("lang").agg(tails.alias("q")).collect() if row["q"]}
     within = F.lit(False)
     for name, (low, middle, high) in bands.items():
-        width = options.band * max(high - low, 0.01)
-        within = within | ((F.col("lang") == name) & F.col("log_perplexity").between(middle - width, middle + width))
+        below, above = (options.band * max(reach, 0.01) for reach in (middle - low, high - middle))
+        within = within | ((F.col("lang") == name) & F.col("log_perplexity").between(middle - below, middle + above))
     return rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False))).drop("lang")
 
 

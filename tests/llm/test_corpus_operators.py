@@ -202,6 +202,7 @@ def test_quality_sees_word_choice_and_word_order_in_any_script(spark):
     rows = sorted(perplexity.judge(table(spark, texts)).collect(), key=lambda row: row["doc_id"])
     assert not any(row["base_failed"] for row in rows)
     assert min(row["log_perplexity"] for row in rows[60:]) > 1.3 * max(row["log_perplexity"] for row in rows[:60])
+    assert [row["kept"] for row in rows] == [True] * 60 + [False] * 3
 
 
 def test_toxicity_learns_insults_and_null_texts_score_the_prior(spark):
