@@ -3,6 +3,7 @@
     python -m moodwave list
     python -m moodwave summary.sentiment_summary /data/feed --show 20
     python -m moodwave summary.sentiment_summary /data/feed --out /shared/summary --format parquet
+    python -m moodwave summary.sentiment_summary_from_files /data/feed --word-files /data/words
 
 A job is named `<module>.<function>` after its place in moodwave.plans. On a
 cluster, submit this module with spark-submit; the session comes from the
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="moodwave", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="'list', or a job named <module>.<function>")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
+    parser.add_argument("--word-files", help="folder of word-list files, for summary.sentiment_summary_from_files")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format when --out is given")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job or missing data_dir: {args.job}")
     spark = SparkSession.builder.appName(f"moodwave {args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, *([args.word_files] if args.word_files else []))
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -8,6 +8,8 @@ to batch tables and to streams.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -43,6 +45,25 @@ def train(labelled: DataFrame) -> PipelineModel:
     return pipeline().fit(data)
 
 
+def in_folds(posts: DataFrame, folds: int) -> DataFrame:
+    """Adds fold, from 0 to folds - 1 by a hash of post_id, such that no fold holds all posts (unless there is just one)."""
+    for seed in range(100):
+        dealt = posts.withColumn("fold", F.pmod(F.xxhash64("post_id", F.lit(seed)), F.lit(folds)).cast("int"))
+        if dealt.select("fold").distinct().count() != 1:
+            break
+    return dealt
+
+
+def predict_held_out(labelled: DataFrame) -> DataFrame:
+    """(post_id, lang, fold, consensus, predicted) of labelled posts with folds: each is predicted by a model fitted on the other folds."""
+    parts = []
+    for (fold,) in labelled.select("fold").distinct().orderBy("fold").collect():
+        own = labelled.where(F.col("fold") == fold)
+        predicted = predict(train(labelled.where(F.col("fold") != fold)), own).select("post_id", "predicted")
+        parts.append(own.join(predicted, "post_id").select("post_id", "lang", "fold", "consensus", "predicted"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """(post_id, lang, predicted, confidence) for every input row."""
     out = model.transform(posts.select("post_id", "lang", "text"))

@@ -119,11 +119,21 @@ def score_candidates(sets: LexiconSets, cfg: JobConfig) -> Column:
     return F.when(is_candidate(cfg), sets.count_and_score("lang", "text")).otherwise(empty)
 
 
-def score_versions(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+def score_versions(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT, extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """(post_id, created_at, received_at, lang, score, hashtag) of every row; score 0 where scored_posts would drop it."""
-    df = posts.select("post_id", "created_at", "received_at", "lang", "text")
+    df = posts.select("post_id", "created_at", "received_at", "lang", "text", *extra_cols)
     return with_hashtags(df, cs=score_candidates(sets, cfg)).select(
-        "post_id", "created_at", "received_at", "lang", F.col("cs.score").alias("score"), H.dominant_of(F.col("tags")).alias("hashtag"))
+        "post_id", "created_at", "received_at", "lang", F.col("cs.score").alias("score"), H.dominant_of(F.col("tags")).alias("hashtag"),
+        *extra_cols)
+
+
+def with_score(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """posts with their score instead of their text: null without text or in a language that isn't routed.
+
+    Jobs that need one version of each post score all of them first, so that texts stay out of the shuffle.
+    """
+    scored = materialize(posts, cs=F.when(is_routed("lang", cfg) & F.col("text").isNotNull(), sets.count_and_score("lang", "text")))
+    return scored.withColumn("score", F.col("cs.score")).drop("cs", "text")
 
 
 def scored_posts(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT,

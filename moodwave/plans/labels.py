@@ -14,7 +14,7 @@ from moodwave.operators import labels as L
 from moodwave.operators import posts as P
 from moodwave.operators import versions as V
 from moodwave.plans.common import lexicon_sets
-from moodwave.session import new_run_dir
+from moodwave.session import new_run_dir, stored
 from moodwave.sources import tables
 from moodwave.streaming import tables as ST
 
@@ -100,6 +100,36 @@ def polarity_classifier(spark: SparkSession, data_dir: str, cfg: JobConfig = DEF
     return C.predict(model, latest)
 
 
+FOLDS = 5
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str, folder: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each labelled post's consensus, the sign of its lexicon score, and the polarity predicted by a model that never saw its fold.
+
+    Written to folder/predictions. With fewer posts than folds nothing is learned and predicted is null.
+    """
+    sets = lexicon_sets(spark, data_dir)
+    scored = P.materialize(labelled_posts(spark, data_dir, cfg), cs=sets.count_and_score("lang", "text"))
+    posts = stored(C.in_folds(scored.withColumn("lexicon", F.signum("cs.score").cast("int")).drop("cs"), FOLDS), f"{folder}/labelled")
+    if posts.count() < FOLDS:
+        return stored(posts.drop("text").withColumn("predicted", F.lit(None).cast("int")), f"{folder}/predictions")
+    return stored(C.predict_held_out(posts).join(posts.select("post_id", "lexicon"), "post_id"), f"{folder}/predictions")
+
+
+def classifier_evaluation(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per language: how often the commonest label, the word lists and the learned classifier agree with people.
+
+    The classifier is judged by five-fold cross-validation, its predictions are kept in the shared folder.
+    """
+    posts = held_out_predictions(spark, data_dir, new_run_dir(spark, "evaluation"), cfg)
+    n, consensus = F.count("*"), F.col("consensus")
+    most = F.greatest(*[F.count(F.when(consensus == polarity, 1)) for polarity in (-1, 0, 1)])
+    learned = F.when(F.count("predicted") > 0, F.count(F.when(F.col("predicted") == consensus, 1)) / n)
+    return posts.groupBy("lang").agg(n.alias("n_posts"), (most / n).alias("majority_accuracy"),
+                                     (F.count(F.when(F.col("lexicon") == consensus, 1)) / n).alias("lexicon_accuracy"),
+                                     learned.alias("learned_accuracy"))
+
+
 # Reference SQL (DuckDB) of label_consensus over the post_labels view.
 LABEL_CONSENSUS_SQL = """
 WITH v AS (

@@ -13,12 +13,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwave.config import DEFAULT, JobConfig
-from moodwave.operators import posts as P
+from moodwave.operators import ranking as R
 from moodwave.operators import windows as W
 from moodwave.plans.common import lexicon_sets
+from moodwave.plans.labels import train_polarity_model
 from moodwave.session import new_run_dir
 from moodwave.sources import feed as FD
 from moodwave.sources import tables
+from moodwave.streaming import classify as SC
 from moodwave.streaming import summary as SS
 
 REPLAY = {"availableNow": True}
@@ -52,32 +54,44 @@ def sliding_counts_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = D
     return SS.read_rows(spark, f"{run}/out", W.COUNT_COLUMNS)
 
 
-def feed_posts_stream(feed: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Ingested posts of a feed stream, watermarked on created_at.
-
-    Redeliveries stay: they repeat a post's score and hashtag, and the summary counts each such group
-    once. Dropping them by state would also drop late posts whose windows are still open.
-    """
-    return FD.posts_of(FD.parse(feed)).withWatermark("created_at", cfg.watermark)
-
-
 def feed_sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """From raw payloads to the summary: parse, quarantine, deduplicate, score, window."""
+    """From raw payloads to the summary: parse, quarantine, count each post once, score, window."""
     run = new_run_dir(spark, "feed-summary-stream")
     sets = lexicon_sets(spark, data_dir)
     feed = tables.stream_table(spark, data_dir, "feed_messages", max_files_per_trigger)
     quarantine = (FD.quarantine(FD.parse(feed)).writeStream.format("parquet")
                   .option("checkpointLocation", f"{run}/quarantine-checkpoint")
                   .trigger(**REPLAY).start(f"{run}/quarantine"))
-    posts = feed_posts_stream(feed, cfg)
-    scored = P.scored_posts(posts, sets, cfg)
-    rows = W.with_window_end(W.sliding_counts(scored, cfg)).select(*W.COUNT_COLUMNS)
-    SS.start(rows, f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True).awaitTermination()
+    SS.start(SS.feed_groups_stream(feed, sets, cfg), f"{run}/out", f"{run}/checkpoint", cfg, REPLAY, summarize=True,
+             shape=SS.count_groups).awaitTermination()
     quarantine.awaitTermination()
     return SS.read_rows(spark, f"{run}/out", W.SUMMARY_COLUMNS)
 
 
+def window_top_k_report_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live ranking: each window's top-k text report, written once as the window closes.
+
+    All groups of a window leave the stream in one micro-batch, so the batch ranks them as the stored table would be.
+    """
+    run = new_run_dir(spark, "top-k-stream")
+    source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    SS.start(SS.counts_stream(source, lexicon_sets(spark, data_dir), cfg), f"{run}/out", f"{run}/checkpoint", cfg, REPLAY,
+             shape=lambda counts: R.window_top_k_report(counts, cfg)).awaitTermination()
+    return SS.read_rows(spark, f"{run}/out", ["window_end", "lang", "line_no", "line"])
+
+
+def predicted_sentiment_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live series with learned polarity: a classifier is trained on the hand labels and saved, then loaded by the stream."""
+    run = new_run_dir(spark, "predicted-stream")
+    train_polarity_model(spark, data_dir, f"{run}/model", cfg)
+    source = tables.stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    SS.start(SC.polarity_counts_stream(source, f"{run}/model", cfg), f"{run}/out", f"{run}/checkpoint", cfg, REPLAY).awaitTermination()
+    return SS.read_rows(spark, f"{run}/out", ["window_end", "lang", "n_posts", "n_negative", "n_neutral", "n_positive"])
+
+
 def late_rows_dropped(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per language: scored posts that the live job (one micro-batch per 5-second
     arrival bucket, watermark delay D) leaves out of some or all of their windows."""

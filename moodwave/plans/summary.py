@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodwave.config import DEFAULT, JobConfig
 from moodwave.functions import text as X
+from moodwave.functions.lexicon import LexiconSets
 from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
 from moodwave.operators import versions as V
@@ -22,6 +23,7 @@ from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon_sets
 from moodwave.session import new_run_dir, stored
 from moodwave.sinks import text as TS
 from moodwave.sources import tables
+from moodwave.sources.lexicon import lexicon_scan, read_word_files
 
 
 def scored_posts(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -39,6 +41,15 @@ def sentiment_summary(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAU
     return W.sentiment_summary(scored_posts(spark, data_dir, cfg), cfg)
 
 
+def sentiment_summary_from_files(spark: SparkSession, data_dir: str, word_files: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The summary with the word lists in the folder word_files, so that users can bring their own.
+
+    A file named <stop|pos|neg>-words-<label>.dat has one word per line. The files are read on every run.
+    """
+    sets = LexiconSets.load(lexicon_scan(read_word_files(spark, word_files)))
+    return W.sentiment_summary(P.scored_posts(tables.posts(spark, data_dir), sets, cfg), cfg)
+
+
 def window_group_count(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Distinct score-hashtag groups per language and sliding window."""
     return sentiment_summary(spark, data_dir, cfg).select("window_end", "lang", "n_groups")

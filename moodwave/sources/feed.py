@@ -14,13 +14,6 @@ from pyspark.sql import types as T
 
 S = T.StringType()
 
-DELETE = T.StructType([
-    T.StructField("status", T.StructType([
-        T.StructField("id", S), T.StructField("id_str", S), T.StructField("user_id", S),
-    ])),
-    T.StructField("timestamp_ms", S),
-])
-
 PAYLOAD = T.StructType([
     T.StructField("created_at", S),
     T.StructField("id", S),
@@ -32,9 +25,8 @@ PAYLOAD = T.StructType([
     T.StructField("truncated", S),
     T.StructField("timestamp_ms", S),
     T.StructField("extended_text", S),
-    T.StructField("delete", DELETE),
-    T.StructField("limit", T.StructType([T.StructField("track", S), T.StructField("timestamp_ms", S)])),
-    T.StructField("_corrupt", S),
+    T.StructField("delete", S),
+    T.StructField("limit", S),
 ])
 
 # created_at as the feed writes it: English day and month names, UTC offset +0000.
@@ -56,13 +48,12 @@ def parse(feed: DataFrame) -> DataFrame:
     (why a bad message is quarantined: null, empty, malformed, missing_id,
     bad_created_at)."""
     payload = F.col("payload")
-    doc = F.from_json(payload, PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    df = _once(feed, doc=doc)
+    # As the only element of a list, a document with anything after its closing brace does not parse.
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(PAYLOAD), {"allowSingleQuotes": "false"})
+    df = _once(feed, docs=listed).withColumn("doc", F.when(F.size("docs") == 1, F.col("docs")[0])).drop("docs")
     d = F.col("doc")
     stripped = F.regexp_replace(payload, r"\A\s+|\s+\z", "")
-    # As the only element of a list, a document with anything after its closing brace does not parse.
-    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<id: string>>")) == 1
-    object_shaped = stripped.startswith("{") & stripped.endswith("}") & F.coalesce(alone, F.lit(False))
+    object_shaped = stripped.startswith("{") & stripped.endswith("}")
     post_id = F.coalesce(as_bigint(d["id"]), as_bigint(d["id_str"]))
     created = F.when(d["created_at"].rlike(CREATED_AT_SHAPE),
                      F.try_to_timestamp(F.substring(d["created_at"], 5, 64), F.lit(CREATED_AT_PATTERN)))
@@ -70,7 +61,7 @@ def parse(feed: DataFrame) -> DataFrame:
     reason = (
         F.when(payload.isNull(), "null")
         .when(payload.rlike(r"\A\s*\z"), "empty")
-        .when(d.isNull() | d["_corrupt"].isNotNull() | ~object_shaped, "malformed")
+        .when(d.isNull() | ~object_shaped, "malformed")
         .when(is_notice, None)
         .when(post_id.isNull(), "missing_id")
         .when(created.isNull(), "bad_created_at")
@@ -119,8 +110,8 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def deleted_ids(parsed: DataFrame) -> DataFrame:
     """Distinct post ids named by delete notices."""
-    status = F.col("doc")["delete"]["status"]
-    ids = F.coalesce(as_bigint(status["id"]), as_bigint(status["id_str"]))
+    notice = F.col("doc")["delete"]
+    ids = F.coalesce(*[as_bigint(F.get_json_object(notice, f"$.status.{name}")) for name in ("id", "id_str")])
     return parsed.where(F.col("kind") == "delete").select(ids.alias("post_id")).where(
         F.col("post_id").isNotNull()).distinct()
 

@@ -47,7 +47,8 @@ def lexicon_scan(word_lists: DataFrame) -> DataFrame:
 def read_word_files(spark: SparkSession, path: str) -> DataFrame:
     """Read word-list files (a folder or glob, local or object storage) as (file_name, entry).
 
-    The result feeds lexicon_scan like the stored word_lists table does.
+    The result feeds lexicon_scan like the stored word_lists table does. Lines end with a line feed; lexicon_scan drops the
+    carriage return of Windows line ends.
     """
     return (
         spark.read.option("lineSep", "\n").text(path)

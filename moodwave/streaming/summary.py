@@ -18,6 +18,8 @@ and no repeats. Report lines are written in one folder per language label.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from moodwave.functions.lexicon import LexiconSets
 from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
 from moodwave.operators import windows as W
+from moodwave.sources import feed as FD
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -52,6 +55,25 @@ def summary_stream(posts: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT
     return counts_stream(posts, sets, cfg, time_col)
 
 
+def feed_groups_stream(feed: DataFrame, sets: LexiconSets, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Scored posts of a feed stream by window, each post once (window_end, post_id, lang, score, hashtag).
+
+    The window is the only state: it keeps each post's first delivery, neutral ones included, so a redelivery never adds
+    to it and a late post still counts in the windows that are open. Posts that don't count have score 0; count_groups
+    leaves them out once the window is closed.
+    """
+    posts = FD.posts_of(FD.parse(feed)).withWatermark("created_at", cfg.watermark)
+    scored = P.score_versions(posts, sets, cfg, ("msg_id",))
+    first = F.min_by(F.struct("lang", "score", "hashtag"), "msg_id").alias("first")
+    return (scored.groupBy(F.window("created_at", cfg.window, cfg.slide).alias("window"), "post_id").agg(first)
+            .select(F.col("window.end").alias("window_end"), "post_id", "first.*"))
+
+
+def count_groups(posts: DataFrame) -> DataFrame:
+    """Group counts of closed windows from feed_groups_stream's rows."""
+    return posts.where(F.col("score") != 0).groupBy("window_end", "lang", "score", "hashtag").agg(F.count("*").alias("n"))
+
+
 def summarize_closed(counts: DataFrame) -> DataFrame:
     """Summary rows of closed windows from their group counts."""
     return counts.groupBy("window_end", "lang").agg(
@@ -62,9 +84,10 @@ def summarize_closed(counts: DataFrame) -> DataFrame:
     ).select(*W.SUMMARY_COLUMNS)
 
 
-def _batch_writer(out_dir: str, cfg: JobConfig, summarize: bool):
+def _batch_writer(out_dir: str, cfg: JobConfig, summarize: bool, shape: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (summarize_closed(batch) if summarize else batch).persist()
+        shaped = shape(batch) if shape else batch
+        rows = (summarize_closed(shaped) if summarize else shaped).persist()
         rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
         if summarize:
             lines = R.summary_report_lines(rows, cfg).withColumn("batch", F.lit(batch_id))
@@ -76,13 +99,15 @@ def _batch_writer(out_dir: str, cfg: JobConfig, summarize: bool):
 
 
 def start(rows: DataFrame, out_dir: str, checkpoint: str, cfg: JobConfig = DEFAULT,
-          trigger: dict | None = None, summarize: bool = False, name: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, summarize: bool = False, name: str | None = None,
+          shape: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Run closed-window counts in append mode into out_dir/rows (Parquet, one
     folder per batch). With summarize, the rows are each batch's summary rows
-    and their report lines also go to out_dir/lines (text, one folder per label)."""
+    and their report lines also go to out_dir/lines (text, one folder per label).
+    shape turns the rows of a batch's closed windows into what is summarized or written."""
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out_dir, cfg, summarize))
+              .foreachBatch(_batch_writer(out_dir, cfg, summarize, shape))
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if name:
         writer = writer.queryName(name)

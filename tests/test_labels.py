@@ -75,3 +75,36 @@ def test_saved_model_applies_to_a_stream(spark, sf001, tmp_path):
     want = C.predict(model, P.routed_posts(tables.posts(spark, sf001)))
     assert got.count() == want.count() > 0
     assert got.select("post_id", "predicted").exceptAll(want.select("post_id", "predicted")).count() == 0
+
+
+def test_every_labelled_post_is_predicted_once_by_a_model_that_never_saw_it(spark, sf001, monkeypatch):
+    from moodwave.operators import classifier as C
+    from moodwave.session import new_run_dir
+
+    seen, train = [], C.train
+    monkeypatch.setattr(C, "train", lambda posts: seen.append({row["post_id"] for row in posts.collect()}) or train(posts))
+    rows = LP.held_out_predictions(spark, sf001, new_run_dir(spark, "evaluation")).collect()
+    assert sorted(row["post_id"] for row in rows) == sorted(row["post_id"] for row in LP.labelled_posts(spark, sf001).collect())
+    for fold, learned in enumerate(seen):
+        assert learned == {row["post_id"] for row in rows if row["fold"] != fold}
+    monkeypatch.undo()
+    sign = {(row["lang"], row["consensus"], row["predicted"]): row["n"] for row in LP.lexicon_label_agreement(spark, sf001).collect()}
+    for row in LP.classifier_evaluation(spark, sf001).collect():
+        own = [one for one in rows if one["lang"] == row["lang"]]
+        assert row["n_posts"] == len(own)
+        assert row["learned_accuracy"] == sum(one["predicted"] == one["consensus"] for one in own) / len(own)
+        assert row["lexicon_accuracy"] == sum(n for (lang, a, b), n in sign.items() if lang == row["lang"] and a == b) / len(own)
+        assert row["majority_accuracy"] == max(sum(one["consensus"] == k for one in own) for k in (-1, 0, 1)) / len(own)
+
+
+def test_few_labelled_posts_teach_nothing(spark, tmp_path, odd):
+    """Four made-up labels on stored posts: the learned accuracy is null, the others are not."""
+    import shutil
+
+    for name in ("posts", "word_lists"):
+        shutil.copy(f"{odd}/{name}.parquet", tmp_path)
+    ids = [row["post_id"] for row in LP.labelled_posts(spark, odd).limit(4).collect()]
+    _labels(spark, [(post_id, 1, k % 2, 0) for k, post_id in enumerate(ids)]).write.parquet(str(tmp_path / "post_labels.parquet"))
+    rows = LP.classifier_evaluation(spark, str(tmp_path)).collect()
+    assert sum(row["n_posts"] for row in rows) == 4
+    assert all(row["learned_accuracy"] is None and row["lexicon_accuracy"] is not None for row in rows)
