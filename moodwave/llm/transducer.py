@@ -147,7 +147,9 @@ class StreamEncoder:
         done = b""
         if self.merging:
             run, merge = self.merging
-            found = run.match(self.tail)
+            # A special token ends the run, even where it consists of the same kind of characters.
+            special = self.own.special.search(self.tail)
+            found = run.match(self.tail, 0, special.start() if special else len(self.tail))
             end = found.end() if found else 0
             ids = merge.feed(self.tail[:end].encode().decode("latin-1").translate(self.own.letters)) + merge.finish()
             done, self.tail, self.merging = array("I", ids).tobytes(), self.tail[end:], None

@@ -105,6 +105,18 @@ def test_token_counts_of_a_table(spark):
     assert [row["n"] for row in got] == [len(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
 
 
+@pytest.mark.parametrize("block", [700, 5_000, transducer.BLOCK])
+def test_special_tokens_end_long_runs(block):
+    own, library = encoder(tokenizer_file("byte_bpe_50k.json")), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    special, rnd = "<|endoftext|>", random.Random(block)
+    texts = ["." * 65_540 + special, "<|" * 5_000 + special + "aa<"]
+    texts += ["".join(rnd.choice([".", "<|", "a", "é", "1", " ", "\n", "日", special, special[:7], special[3:]]) * rnd.choice([1, 2, 900, 4_100])
+                      for _ in range(rnd.randint(1, 6))) for _ in range(25)]
+    for text in texts:
+        ids = [token for part in transducer.encode_blocks(own, (text[k:k + block] for k in range(0, len(text), block))) for token in part]
+        assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("block", [700, 5_000, 100_000])
 def test_streamed_encoding_and_decoding(block):
     own = encoder(tokenizer_file("byte_bpe_50k.json"))
