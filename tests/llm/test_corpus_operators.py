@@ -168,20 +168,18 @@ def test_shards_are_even_and_mostly_stay(spark):
 
 
 def test_fingerprints_estimate_weighted_jaccard(spark):
-    texts = [*ODD, *(prose(k, 150, "abc") for k in range(20))]
-    rows = sorted(fingerprints.fingerprint_edits(table(spark, texts)).collect(), key=lambda row: row["doc_id"])
+    texts = [*(text or "" for text in ODD), *(prose(k, 150, "abc") for k in range(20))]
+    pairs = [(k, text, text[:len(text) - len(text) // 3] + texts[k - 1][:len(text) // 3]) for k, text in enumerate(texts)]
+    prints = [fingerprints.fingerprint_texts(spark.createDataFrame([(pair[0], pair[n]) for pair in pairs], "id long, text string"), ["id"])
+              .withColumnRenamed("fingerprint", f"print{n}") for n in (1, 2)]
+    near = {row["id"]: row["near"] for row in prints[0].join(prints[1], "id").select("id", fingerprints.likeness("print1", "print2").alias("near")).collect()}
     errors = []
-    for k, row in enumerate(rows):
-        text, following = texts[k] or "", texts[k - 1] or ""
-        third = len(text) // 3
-        changed = text[:len(text) - third] + following[:third]
-        assert row["edited_sha256"] == hashlib.sha256(changed.encode()).hexdigest() and row["n_chars"] == len(text)
-        one, other = ({word: whole.encode().split().count(word) for word in whole.encode().split()} for whole in (text, changed))
+    for k, *both in pairs:
+        one, other = ({word: text.encode().split().count(word) for word in text.encode().split()} for text in both)
         if one and other:
             shared = sum(min(one.get(word, 0), other.get(word, 0)) for word in {*one, *other})
-            errors.append(row["near_edited"] - shared / (sum(one.values()) + sum(other.values()) - shared))
+            errors.append(near[k] - shared / (sum(one.values()) + sum(other.values()) - shared))
     assert abs(np.mean(errors)) < 0.05 and np.abs(errors).max() < 0.3
-    assert rows[10]["fingerprint"] == rows[11]["fingerprint"] and rows[11]["near_next"] == 1.0
 
 
 def test_quality_counts_and_bands(spark):
@@ -267,6 +265,6 @@ def test_empty_tables(spark):
     docs = table(spark, ODD).limit(0)
     path = tokenizer_file("word_bpe_49k.json")
     for result in (near_duplicates.group_near_duplicates(docs), packing.pack(docs, path), shards.shard(docs),
-                   fingerprints.fingerprint_edits(docs), perplexity.judge(docs)):
+                   fingerprints.fingerprint_texts(docs.select("doc_id", "text"), ["doc_id"]), perplexity.judge(docs)):
         assert result.count() == 0
     assert os.path.exists(path)
