@@ -27,6 +27,8 @@ from moodwave.llm.shingles import meeting_keys, shingle_set
 REGION = 1_024
 # Set ids have 40 bits, which compresses the largest shuffle. They only find candidates.
 ID_MASK = (1 << 40) - 1
+# Largest bitmap of ids that is sent to the tasks (16 MB).
+SIEVE_BITS = 1 << 27
 
 
 def near_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -84,16 +86,22 @@ def set_names(docs: DataFrame, words: int) -> DataFrame:
 
 
 def regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Distinct (pivot, set_id): sets that share a key with the pivot, itself included; keys of one set only say nothing."""
+    """Distinct (pivot, set_id): sets that share a key with the pivot, itself included; keys of one set only say nothing.
 
-    def keyed(text: str | None) -> tuple[int, np.ndarray]:
-        own = shingle_set(text, words)
-        set_id = int(np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)[0]) & ID_MASK
-        return set_id, meeting_keys(own, percent).view(np.int64)
+    Of equal sets in a batch only the first sends its keys, so a large group of copies sends few.
+    """
 
     @F.pandas_udf("set_id long, keys array<long>")
     def keys(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([keyed(text) for text in texts], columns=["set_id", "keys"])
+        sent: set[int] = set()
+        rows = []
+        for text in texts:
+            own = shingle_set(text, words)
+            set_id = int(np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)[0]) & ID_MASK
+            # 48 bits of a key find the same sets, and compress better.
+            rows.append((set_id, [] if set_id in sent else (meeting_keys(own, percent) >> np.uint64(16)).view(np.int64)))
+            sent.add(set_id)
+        return pd.DataFrame(rows, columns=["set_id", "keys"])
 
     cell = Window.partitionBy("key")
     return (docs.select(keys("text").alias("own")).select("own.set_id", F.explode("own.keys").alias("key"))
@@ -122,6 +130,29 @@ def join_units(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("pivot", "low", "high").applyInPandas(join, "a long, b long")
 
 
+def sifted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """docs without most of the rows whose doc_id is not in wanted, so that few texts move to meet it.
+
+    A bitmap of hashed ids tells them apart. It has a bounded size; where wanted is too large for it, docs stay as they are.
+    """
+    ids = wanted.count()
+    bits = min(SIEVE_BITS, 1 << (16 * ids + 64).bit_length())
+    if 2 * ids > bits:
+        return docs
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    found = (wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("marks")).toPandas())
+    marks = np.zeros(bits >> 6, np.uint64)
+    marks[found["word"].to_numpy(np.int64)] = found["marks"].to_numpy(np.int64).view(np.uint64)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.uint64)
+        return pd.Series((marks[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return docs.where(marked(place))
+
+
 def packed(shingles: np.ndarray) -> bytes:
     """The upper 40 bits of each hash: enough to tell the shingles of two documents apart, and less to move."""
     return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
@@ -151,9 +182,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         return texts.map(lambda text: packed(shingle_set(text, words)))
 
     # Partitioned by doc_id once: the texts do not move again when their sets meet the units.
-    sets = (docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = tables.stored(members.select("doc_id").distinct(), "compared")
+    sets = (sifted(docs.select("doc_id", "text"), wanted).join(wanted.hint("merge"), "doc_id", "left_semi")
             .select("doc_id", shingles("text").alias("shingles")))
-    links = join_units(members.join(sets, "doc_id"), percent)
+    links = join_units(members.join(sets.hint("merge"), "doc_id"), percent)
     found = smallest_reachable(links)
     named = equal.join(found, equal["first"] == found["id"], "left").select(
         "set_id", "twin", F.coalesce("component", "first").alias("component_id"))

@@ -87,6 +87,16 @@ def test_near_links_match_all_pairs_and_blocks(spark, monkeypatch):
     assert groups([(row["a"], row["b"]) for row in links]) == groups(expected)
 
 
+@pytest.mark.parametrize("bits", [1 << 6, 1 << 27])
+def test_sifting_keeps_every_wanted_document(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "SIEVE_BITS", bits)
+    docs = spark.range(-2_000, 20_000).withColumnRenamed("id", "doc_id")
+    wanted = docs.where("doc_id % 37 = 0")
+    left = near_duplicates.sifted(docs, wanted)
+    assert wanted.exceptAll(left).count() == 0
+    assert left.count() == docs.count() if bits == 1 << 6 else left.count() < 2 * 22_000 / 37 + 2_000
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_and_windows_equal_the_library(name):
     own, library = encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
