@@ -33,7 +33,6 @@ class Options:
 
     letters: int = 40_000
     documents: int = 200
-    letters_per_document: int = 1_000
     stretch: int = 1_024
 
 
@@ -152,19 +151,21 @@ class LanguageModel:
 def train(docs: DataFrame, options: Options = Options()) -> LanguageModel:
     """Learn from text and non-null lang of docs (doc_id, text, lang).
 
-    Takes up to options.documents documents of each language, chosen by a hash of the id, of each up to
-    options.letters_per_document letters, and options.letters in all. Without such rows every text is UNKNOWN.
+    Takes up to options.documents different texts of each language, chosen by a hash, and of each a stretch from a hashed
+    place in the whole text. The stretches share options.letters equally. Without such rows every text is UNKNOWN.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull()).select("lang", "doc_id")
+    digest, known = F.xxhash64("text"), docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    order = Window.partitionBy("lang").orderBy("digest")
+    chosen = (known.groupBy("lang", digest.alias("digest")).agg(F.min("doc_id").alias("doc_id"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= options.documents))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("lang", "place", F.substring("text", 1, 4 * options.letters_per_document).alias("text")).toPandas())
+    chosen = chosen.withColumn("size", F.ceil(options.letters / F.count("*").over(Window.partitionBy("lang"))).cast("int"))
+    start = 1 + F.pmod("digest", F.greatest(F.lit(1), F.length("text") - F.col("size") + 1)).cast("int")
+    rows = (known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("lang", "place", F.substring("text", start, F.col("size")).alias("text")).toPandas())
     learned: dict[str, str] = {}
     for lang, own in rows.sort_values(["place", "text"]).groupby("lang"):
-        joined = " ".join(filter(None, (clean(text)[:options.letters_per_document] for text in own["text"])))
-        if joined:
-            learned[str(lang)] = joined[:options.letters]
+        if joined := " ".join(filter(None, map(clean, own["text"]))):
+            learned[str(lang)] = joined
     alphabet = {letter: code for code, letter in enumerate(sorted(set("".join(learned.values()))), 1)}
     parsers = [Parser.of(text, alphabet) for _, text in sorted(learned.items())]
     return LanguageModel(sorted(learned), alphabet, parsers, options.stretch)

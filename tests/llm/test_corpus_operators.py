@@ -278,3 +278,15 @@ def test_empty_tables(spark):
                    fingerprints.fingerprint_texts(docs.select("doc_id", "text"), ["doc_id"]), perplexity.judge(docs)):
         assert result.count() == 0
     assert os.path.exists(path)
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Every text opens with the same notice; what tells the languages apart comes later, and copies don't crowd out other texts."""
+    notice = prose(0, 300, "xyz")
+    texts = [f"{notice} {prose(seed, 400, letters)}" for letters in ("abcde", "klmno") for seed in range(1, 21)]
+    texts += [f"{notice} {notice}"] * 300
+    langs = ["aa"] * 20 + ["kk"] * 320
+    model = language.train(table(spark, texts, langs), language.Options(letters=20_000, documents=40))
+    asked = table(spark, [prose(50, 60, "abcde"), prose(51, 60, "klmno"), None, "...", ""])
+    got = [row["lang"] for row in asked.orderBy("doc_id").select(language.score("text", model)["lang"].alias("lang")).collect()]
+    assert got == ["aa", "kk", "und", "und", "und"]
