@@ -50,12 +50,18 @@ class Element:
 
 
 class Tree(HTMLParser):
-    """Elements of a page in document order, and its text as (element, text) with None between blocks."""
+    """Elements of a page in document order, and its text as (element, text) with None between blocks.
+
+    Open elements are counted by tag, so that no tag or text has to look through all of them.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("root", -1, [], False)]
         self.open = [0]
+        self.blocks: list[int] = []
+        self.tags: Counter[str] = Counter()
+        self.silent = 0
         self.texts: list[tuple[int, str | None]] = []
         self.feed(html)
         self.close()
@@ -76,33 +82,42 @@ class Tree(HTMLParser):
         if tag in VOID:
             return
         ends = CLOSES.get(tag, set() if tag in INLINE else {"p"})
-        scope = next((k for k in range(len(self.open) - 1, 0, -1)
-                      if self.elements[self.open[k]].tag not in INLINE), 0)
-        if scope and self.elements[self.open[scope]].tag in ends:
-            del self.open[scope:]
+        if self.blocks and self.elements[self.open[self.blocks[-1]]].tag in ends:
+            self.end(self.blocks[-1])
         named = " ".join(values.get(name) or "" for name in ("class", "id", "role")).lower()
         main = values[LABEL] == "1" if LABEL in values else self.elements[self.open[-1]].main
         self.elements.append(Element(tag, self.open[-1], [f".{word}" for word in WORD.findall(named)], main))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append(len(self.elements) - 1)
+        self.tags[tag] += 1
+        self.silent += tag in SILENT
+
+    def end(self, place: int) -> None:
+        """Close the open elements from a place on."""
+        for own in self.open[place:]:
+            tag = self.elements[own].tag
+            self.tags[tag] -= 1
+            self.silent -= tag in SILENT
+        del self.open[place:]
+        while self.blocks and self.blocks[-1] >= place:
+            self.blocks.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.texts.append((self.open[-1], None))
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.elements[self.open[k]].tag == tag:
-                del self.open[k:]
-                break
+        if self.tags[tag]:
+            self.end(next(k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag))
 
     def leave_head(self, at_any_depth: bool = False) -> None:
         """Close an open head; unless at_any_depth, only if nothing inside it is open."""
-        tags = [self.elements[k].tag for k in self.open]
-        if tags[-1] == "head" or at_any_depth and "head" in tags:
-            del self.open[tags.index("head"):]
+        if self.tags["head"] and (at_any_depth or self.elements[self.open[-1]].tag == "head"):
+            self.end(next(k for k, own in enumerate(self.open) if self.elements[own].tag == "head"))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.leave_head()
-        if not any(self.elements[k].tag in SILENT for k in self.open):
+        if not self.silent:
             self.elements[self.open[-1]].letters += len(data.strip())
             self.texts.append((self.open[-1], data))
 

@@ -6,6 +6,7 @@ All texts and labels here are made up for the tests.
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -290,3 +291,13 @@ def test_languages_are_learned_from_whole_texts(spark):
     asked = table(spark, [prose(50, 60, "abcde"), prose(51, 60, "klmno"), None, "...", ""])
     got = [row["lang"] for row in asked.orderBy("doc_id").select(language.score("text", model)["lang"].alias("lang")).collect()]
     assert got == ["aa", "kk", "und", "und", "und"]
+
+
+def test_pages_with_very_many_open_elements():
+    """Made-up pages that never close what they open are read in linear time."""
+    model = main_text.TreeModel.of(main_text.training_pages())
+    for tag in ("div", "b"):
+        page = "<body><article>" + f"<{tag}>word </i>" * 100_000
+        started = time.monotonic()
+        main_text.extract(page, model)
+        assert time.monotonic() - started < 60
