@@ -12,7 +12,8 @@ from moodwave.streaming import tables as ST
 REPLAY = {"availableNow": True}
 
 
-def ingest_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> str:
+def ingest_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                       apply_deletes: bool = False) -> str:
     """Run the streaming feed ingest over the stored feed to its end; return its output folder.
 
     It writes the ingested posts, the quarantine (payload and reason) and the
@@ -20,7 +21,7 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger
     """
     run = new_run_dir(spark, "feed-ingest")
     feed = tables.stream_table(spark, data_dir, "feed_messages", max_files_per_trigger)
-    ST.start_feed_ingest(feed, f"{run}/out", f"{run}/checkpoint", REPLAY).awaitTermination()
+    ST.start_feed_ingest(feed, f"{run}/out", f"{run}/checkpoint", REPLAY, apply_deletes).awaitTermination()
     return f"{run}/out"
 
 
@@ -35,8 +36,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested posts minus those named by a delete notice, whether it came before or after."""
-    return ST.read_current_posts(spark, ingest_feed_stream(spark, data_dir))
+    """The stored posts after delete notices removed theirs, whether a notice came before or after its post."""
+    return ST.read_ingested(spark, ingest_feed_stream(spark, data_dir, apply_deletes=True))
 
 
 def json_infer_scan(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:

@@ -72,10 +72,12 @@ def test_streaming_ingest_equals_batch_and_restarts(spark, tmp_path):
                 spark.createDataFrame(late, tables.FEED_MESSAGES)).write.parquet(f"{src}/b")
         stream = spark.readStream.schema(tables.FEED_MESSAGES).parquet(f"{src}/*")
         ST.start_feed_ingest(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+        ST.start_feed_ingest(stream, f"{out}-current", f"{ckpt}-current", {"availableNow": True}, apply_deletes=True).awaitTermination()
     batch = FD.ingest(feed)
     got = ST.read_ingested(spark, out)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
-    assert sorted(r["post_id"] for r in ST.read_current_posts(spark, out).collect()) == [9]
+    assert sorted(r["post_id"] for r in ST.read_ingested(spark, f"{out}-current").collect()) == [9]
+    assert sorted(r["post_id"] for r in ST.read_deleted(spark, out).collect()) == [5, 6, 12]
     reasons = {r["msg_id"]: r["reason"] for r in ST.read_quarantine(spark, out).collect()}
     assert reasons == {m: k for m, _, k in MESSAGES if k not in ("post", "delete", "limit")}
 
