@@ -21,6 +21,7 @@ from moodwave.session import new_run_dir
 from moodwave.sources import feed as FD
 from moodwave.sources import tables
 from moodwave.streaming import classify as SC
+from moodwave.streaming import corrections as SK
 from moodwave.streaming import summary as SS
 
 REPLAY = {"availableNow": True}
@@ -69,6 +70,15 @@ def feed_sentiment_summary_stream(spark: SparkSession, data_dir: str, cfg: JobCo
     return SS.read_rows(spark, f"{run}/out", W.SUMMARY_COLUMNS)
 
 
+def sentiment_summary_corrected(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The summary kept true: late posts and delete notices of the feed correct windows that were already reported."""
+    run = new_run_dir(spark, "corrected-summary")
+    feed = tables.stream_table(spark, data_dir, "feed_messages", max_files_per_trigger)
+    SK.start(feed, lexicon_sets(spark, data_dir), run, cfg, REPLAY).awaitTermination()
+    return SK.read_summary(spark, run)
+
+
 def window_top_k_report_stream(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """The live ranking: each window's top-k text report, written once as the window closes.

@@ -1,4 +1,4 @@
-"""A Parquet table with one row per key, whose stored rows are replaced and removed by merges.
+"""A Parquet table with one row per key (one or more columns), whose stored rows are replaced and removed by merges.
 
 Rows lie in buckets by a hash of their key. A merge rewrites the buckets that its keys fall into and leaves the others
 alone, then writes a small list of every bucket's current folder. That list is the commit: readers see a merge whole or
@@ -29,8 +29,8 @@ class KeyedTable:
     Replaced folders are removed then, if this object wrote them; those of earlier runs are left to the caller.
     """
 
-    def __init__(self, path: str, schema: T.StructType, key: str, rank: str, buckets: int = 16):
-        self.path, self.schema, self.key, self.rank, self.buckets = path, schema, key, rank, buckets
+    def __init__(self, path: str, schema: T.StructType, keys: list[str], rank: str, buckets: int = 16):
+        self.path, self.schema, self.keys, self.rank, self.buckets = path, schema, keys, rank, buckets
         self._written: set[str] = set()
         self._replaced: list[str] = []
 
@@ -43,7 +43,7 @@ class KeyedTable:
         """Put rows into the table. Only their buckets' numbers reach the driver."""
         spark = rows.sparkSession
         version, folders, buckets = self._current(spark)
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         # Copies of a key meet within their tasks first, so a key sent very often moves as a few rows.
         new = self._highest(rows.select(*self.schema.fieldNames(), bucket.alias("bucket"))).persist()
         touched = [row["bucket"] for row in new.select("bucket").distinct().collect()]
@@ -63,7 +63,8 @@ class KeyedTable:
 
     def _highest(self, rows: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.fieldNames()), F.struct(F.expr(self.rank)))
-        return rows.groupBy("bucket", F.col(self.key).alias("_key")).agg(row.alias("_row")).select("_row.*", "bucket")
+        keys = [F.col(key).alias(f"_{key}") for key in self.keys]
+        return rows.groupBy("bucket", *keys).agg(row.alias("_row")).select("_row.*", "bucket")
 
     def _rows(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)

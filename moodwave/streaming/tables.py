@@ -31,12 +31,12 @@ INGESTED = T.StructType([
 
 def latest_posts_table(path: str) -> KeyedTable:
     """Posts by id; the latest arrival wins."""
-    return KeyedTable(path, POSTS, "post_id", "received_at")
+    return KeyedTable(path, POSTS, ["post_id"], "received_at")
 
 
 def ingested_table(path: str) -> KeyedTable:
     """Feed posts by id. The first delivery wins, and a deleted post's id stays without its content, so later copies stay out."""
-    return KeyedTable(path, INGESTED, "post_id", "struct(deleted, -msg_id)")
+    return KeyedTable(path, INGESTED, ["post_id"], "struct(deleted, -msg_id)")
 
 
 def start_latest_versions(posts: DataFrame, table_dir: str, checkpoint: str,

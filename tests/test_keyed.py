@@ -11,7 +11,7 @@ SCHEMA = T.StructType().add("id", "long").add("seen", "integer").add("text", "st
 
 
 def _table(path, **options):
-    return KeyedTable(str(path), SCHEMA, "id", "seen", **options)
+    return KeyedTable(str(path), SCHEMA, ["id"], "seen", **options)
 
 
 def _content(spark, table):
