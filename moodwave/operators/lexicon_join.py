@@ -1,15 +1,15 @@
 """Stop-word removal and scoring against word lists held as a distributed table.
 
-For lexicons too large to ship inside the plan. Each distinct post row is
-exploded into (position, word), joined with a per-word class table on
-(lang, word), and regrouped. Repeated rows are collapsed to one row with a
-multiplicity first and expanded again at the end, so a row repeated many
-times is processed once.
-
-Shuffles: one to collapse repeats (keyed on post_id, lang, text); the join
-uses the lexicon's size to choose broadcast (no shuffle, and the regroup then
-reuses the first partitioning) or a sort-merge join (the exploded words are
-shuffled on (lang, word); adaptive execution splits a hot word's partition).
+For lexicons too large to ship inside the plan. Each post row is exploded into
+(position, word), joined with a per-word class table on (lang, word), and
+regrouped by post, language and a hash of the text. The hash only tells versions
+of one post apart; texts themselves never move. Copies of a row fall into one
+group, which counts them and is repeated as often at the end.
+
+Shuffles: the join uses the lexicon's size to choose broadcast (no shuffle; words
+are then counted per post before they move) or a sort-merge join (the exploded
+words are shuffled on (lang, word); adaptive execution splits a hot word's
+partition). The regroup shuffles once on the post.
 """
 
 from __future__ import annotations
@@ -37,18 +37,18 @@ def word_classes(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _exploded(posts: DataFrame, classes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per word with its class; a digest stands for the text, which long posts would else repeat per word."""
-    keys = ["post_id", "lang", "digest"]
-    rows = posts.select("post_id", "lang", F.sha2("text", 256).alias("digest"), "text")
-    distinct_rows = rows.groupBy(*keys).agg(F.count("*").alias("_m"), F.max("text").alias("text"))
-    words = distinct_rows.select(*keys, "_m", F.posexplode_outer(X.extract_words("text")).alias("pos", "word"))
-    return words.join(classes, ["lang", "word"], "left"), keys
+def _classified(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per word with its class; a post without words gives one row with a null word."""
+    words = posts.select("post_id", "lang", F.xxhash64("text").alias("version"), F.posexplode_outer(X.extract_words("text")).alias("pos", "word"))
+    return words.join(word_classes(lexicon), ["lang", "word"], "left")
 
 
-def _repeat(df: DataFrame) -> DataFrame:
-    """Expand each collapsed row back to its multiplicity."""
-    return df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_m")))).drop("_i", "_m")
+def _regrouped(words: DataFrame, value: F.Column) -> DataFrame:
+    """The value over each post's words, with the number of the post's copies, once per copy."""
+    # Every copy has one first word, or one row without a word.
+    copies = F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("copies")
+    groups = words.groupBy("post_id", "lang", "version").agg(copies, value)
+    return groups.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
 def _counted() -> F.Column:
@@ -57,16 +57,12 @@ def _counted() -> F.Column:
 
 def remove_stop_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, lang, words) for routed posts, stop words removed; empty lists kept."""
-    joined, keys = _exploded(posts.select("post_id", "lang", "text"), word_classes(lexicon))
-    keep = F.when(_counted(), F.struct("pos", "word"))
-    grouped = joined.groupBy(*keys, "_m").agg(F.sort_array(F.collect_list(keep)).alias("kept"))
-    return _repeat(grouped.select("post_id", "lang", F.transform("kept", lambda k: k["word"]).alias("words"), "_m"))
+    kept = F.sort_array(F.collect_set(F.when(_counted(), F.struct("pos", "word")))).alias("kept")
+    return _regrouped(_classified(posts, lexicon), kept).select("post_id", "lang", F.transform("kept", lambda k: k["word"]).alias("words"))
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(post_id, lang, score) for routed posts; 0 when nothing matches."""
-    joined, keys = _exploded(posts, word_classes(lexicon))
-    counted = _counted()
-    grouped = joined.groupBy(*keys, "_m").agg(
-        F.sum(F.when(counted, F.coalesce(F.col("polarity"), F.lit(0))).otherwise(0)).cast("int").alias("score"))
-    return _repeat(grouped.select("post_id", "lang", "score", "_m"))
+    total = F.sum(F.when(_counted(), F.coalesce("polarity", F.lit(0))).otherwise(0)).alias("total")
+    return _regrouped(_classified(posts, lexicon), total).select(
+        "post_id", "lang", (F.col("total") / F.col("copies")).cast("int").alias("score"))

@@ -85,6 +85,15 @@ def test_table_scorers_equal_inline_sets(spark, lexicon, sets):
     assert words_inline == words_table
 
 
+def test_table_scorers_keep_repeated_rows_and_versions(spark, lexicon):
+    """Made-up posts: one three times, its edited version once, and two copies of a post without words."""
+    rows = [(1, 0, "en", "good the good"), (1, 0, "en", "bad")] + [(1, 0, "en", "good the good")] * 2 + [(2, 0, "en", "!")] * 2
+    posts = posts_df(spark, [(*row, None, None, None) for row in rows])
+    assert sorted(map(tuple, LJ.score_posts(posts, lexicon).collect())) == [(1, "en", -1)] + [(1, "en", 2)] * 3 + [(2, "en", 0)] * 2
+    words = sorted((row["post_id"], row["words"]) for row in LJ.remove_stop_words(posts, lexicon).collect())
+    assert words == [(1, ["bad"])] + [(1, ["good", "good"])] * 3 + [(2, [])] * 2
+
+
 def test_repeated_rows_count_each_time(spark, sets):
     rows = [p for p in POSTS if p[0] in (1, 2)] * 3
     scored = P.scored_posts(posts_df(spark, rows), sets, NO_KEYWORD)
