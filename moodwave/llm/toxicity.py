@@ -35,6 +35,8 @@ class Options:
     prefixes: tuple[int, ...] = (5, 6, 7, 8)
     sample_rows: int = 16_000
     least_deviation: float = 4.0
+    pair_slots: int = 2048
+    least_pair_deviation: float = 7.0
     epochs: int = 12
     rate: float = 0.3
     decay: float = 1e-4
@@ -100,19 +102,56 @@ def squash(value: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
 
+def telling_pairs(rows: list[np.ndarray], missed: np.ndarray, spread: float, candidates: np.ndarray, options: Options) -> np.ndarray:
+    """Those of the candidate slots that tell together with another one, though not alone.
+
+    missed is what a model of single slots leaves of each row's label, spread the variance of a label. Over the rows that
+    hold both slots of a telling pair it adds up to more than options.least_pair_deviation standard deviations.
+    """
+    place = np.full(options.slots, -1)
+    place[candidates] = np.arange(len(candidates))
+    both, left = (np.zeros((len(candidates), len(candidates)), np.float32) for _ in range(2))
+    for start in range(0, len(rows), 1024):
+        some = rows[start:start + 1024]
+        held = np.zeros((len(some), len(candidates)), np.float32)
+        for k, slots in enumerate(some):
+            own = place[slots]
+            held[k, own[own >= 0]] = 1
+        both += held.T @ held
+        left += held.T @ (held * missed[start:start + 1024, None].astype(np.float32))
+    apart = np.abs(left) > options.least_pair_deviation * (np.sqrt(both * spread) + 0.5)
+    np.fill_diagonal(apart, False)
+    return candidates[apart.any(1)]
+
+
 def fit(rows: list[np.ndarray], toxic: np.ndarray, options: Options) -> FactorizationMachine:
-    """Logistic loss, minimised by stochastic gradient steps with a falling rate.
+    """A model of the slots that tell; the thousands of neutral words would otherwise drown them.
 
-    A slot takes part only if its share among toxic rows differs from its share
-    among all by more than options.least_deviation standard deviations; the
-    thousands of neutral words would otherwise drown the few that tell.
+    A slot tells alone if its share among toxic rows differs from its share among all by more than
+    options.least_deviation standard deviations. Of the options.pair_slots commonest others, those are added that
+    explain in pairs what the first ones leave open.
     """
-    rng = np.random.default_rng(options.seed)
     counts = [np.bincount(np.concatenate([np.empty(0, np.int32), *part]), minlength=options.slots)
               for part in (rows, [slots for slots, label in zip(rows, toxic) if label])]
     expected = counts[0] / max(1, len(rows))
     spread = np.sqrt(toxic.sum() * expected * (1 - expected)) + 0.5
     telling = np.abs(counts[1] - toxic.sum() * expected) > options.least_deviation * spread
+    model = descend(rows, toxic, telling, options)
+    if not len(rows):
+        return model
+    guessed = np.array([model.probability([slot for slot in slots.tolist() if telling[slot]]) for slots in rows])
+    others = np.where(telling, 0, counts[0])
+    common = np.argsort(-others, kind="stable")[:options.pair_slots]
+    paired = telling_pairs(rows, toxic - guessed, float(toxic.var()), common[others[common] > 0], options)
+    if not len(paired):
+        return model
+    telling[paired] = True
+    return descend(rows, toxic, telling, options)
+
+
+def descend(rows: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray, options: Options) -> FactorizationMachine:
+    """Least logistic loss over the telling slots, by stochastic gradient steps with a falling rate."""
+    rng = np.random.default_rng(options.seed)
     rows = [slots[telling[slots]] for slots in rows]
     weights = np.zeros(options.slots)
     factors = rng.normal(0, 0.01, (options.slots, options.factors)) * telling[:, None]
