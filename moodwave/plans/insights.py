@@ -15,6 +15,7 @@ from moodwave.config import DEFAULT, JobConfig
 from moodwave.functions import hashtags as H
 from moodwave.functions import text as X
 from moodwave.functions.lexicon import MATCHABLE
+from moodwave.operators import growth as G
 from moodwave.operators import lexicon_join as LJ
 from moodwave.operators import posts as P
 from moodwave.operators import ranking as R
@@ -22,6 +23,7 @@ from moodwave.operators import windows as W
 from moodwave.plans.common import LEXICON_SCAN_SQL, lexicon, lexicon_sets
 from moodwave.plans.posts import ROUTED_WORDS_CTE
 from moodwave.plans.summary import KEYWORD_SQL, scored_posts
+from moodwave.session import new_run_dir
 from moodwave.sources import tables
 from moodwave.sources.lexicon import FILE_NAME_PATTERN, lang_of_label
 
@@ -105,6 +107,13 @@ def _keyword_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig) -> Dat
         "created_at", "lang", H.extract_hashtags("text").alias("tags"))
 
 
+def lexicon_growth(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Candidates for new positive and negative words: each unlisted word's leaning, from 0 (negative) to 1 (positive),
+    by the listed words it appears with, directly or through other words."""
+    sets = lexicon_sets(spark, data_dir)
+    return G.leanings(G.word_sets(tables.posts(spark, data_dir), sets, cfg), sets, new_run_dir(spark, "lexicon-growth"))
+
+
 def trending_hashtags(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT, k: int = 10) -> DataFrame:
     """Per sliding window and language, the k hashtags used by the most keyword posts."""
     tags = _keyword_hashtags(spark, data_dir, cfg).select(

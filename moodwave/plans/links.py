@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwave.config import DEFAULT, JobConfig
+from moodwave.operators import coordination as C
 from moodwave.operators import influence as I
 from moodwave.operators import posts as P
 from moodwave.operators import threads as T
@@ -39,3 +40,9 @@ def repost_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "influence")
     posts = V.latest_versions(tables.posts(spark, data_dir).select("post_id", "received_at", "author_id", "repost_of_id"))
     return I.influence(I.repost_links(stored(posts, f"{folder}/posts")), folder)
+
+
+def coordinated_reposts(spark: SparkSession, data_dir: str, within_seconds: int = C.WITHIN_SECONDS) -> DataFrame:
+    """Pairs of accounts that repost the same posts within a minute of each other, as coordinated campaigns do."""
+    posts = V.latest_versions(tables.posts(spark, data_dir).select("post_id", "received_at", "author_id", "created_at", "repost_of_id"))
+    return C.coordinated_reposts(posts, new_run_dir(spark, "coordinated"), within_seconds)

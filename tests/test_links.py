@@ -1,6 +1,7 @@
 """Threads, replies and reposts against plain Python versions. The small graphs are made up for the tests."""
 
 import datetime as dt
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodwave.operators import coordination as C
 from moodwave.operators import influence as I
 from moodwave.operators import threads as T
 from moodwave.plans import links
@@ -98,6 +100,34 @@ def test_influence_solves_the_equations(spark, seed):
     assert I.influence(counted.limit(0), new_run_dir(spark, "influence")).count() == 0
 
 
+def coordinated(rows, within=60):
+    """Close pairs by comparing every two accounts; rows are (account, time, reposted post)."""
+    times = defaultdict(lambda: defaultdict(list))
+    for account, time, post in rows:
+        if post is not None:
+            times[account][post].append(time)
+    for a, b in itertools.combinations(sorted(times), 2):
+        common = times[a].keys() & times[b].keys()
+        close = sum(any(abs((x - y).total_seconds()) <= within for x in times[a][post] for y in times[b][post]) for post in common)
+        if close:
+            yield a, b, close, len(common)
+
+
+@pytest.mark.parametrize("within", [60, 7])
+def test_coordinated_reposts(spark, within):
+    """Reposts on and around the limit, repeated ones, times before 1970 and one account that reposts everything."""
+    rnd = random.Random(within)
+    start = dt.datetime(1969, 12, 31, 23, 50)
+    rows = [(rnd.randrange(25), start + dt.timedelta(seconds=rnd.randrange(1500)), rnd.choice([None, *range(12)])) for _ in range(400)]
+    rows += [(99, start + dt.timedelta(seconds=60 * k), k % 12) for k in range(24)]
+    rows += [(201, start, 50), (202, start + dt.timedelta(seconds=within), 50), (203, start + dt.timedelta(seconds=2 * within, microseconds=1), 50)]
+    posts = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "post_id long, author_id long, created_at timestamp, repost_of_id long")
+    got = sorted(map(tuple, C.coordinated_reposts(posts, new_run_dir(spark, "coordinated"), within).collect()))
+    assert got == sorted(coordinated(rows, within))
+    assert (201, 202, 1, 1) in got and not any(203 in row[:2] for row in got)
+    assert C.coordinated_reposts(posts.limit(0), new_run_dir(spark, "coordinated")).count() == 0
+
+
 def test_jobs_over_the_stored_posts(spark, odd):
     """All jobs equal the plain versions on one choice of latest versions; odd rows repeat posts."""
     rows = links.scored_versions(spark, odd, new_run_dir(spark, "posts")).select("post_id", "author_id", "reply_to_post_id", "lang", "score").collect()
@@ -107,6 +137,8 @@ def test_jobs_over_the_stored_posts(spark, odd):
     pairs = [(row["author_id"], latest[row["repost_of_id"]]["author_id"]) for row in latest.values() if row["repost_of_id"] in latest]
     got = {row["author_id"]: row["influence"] for row in links.repost_influence(spark, odd).collect()}
     assert got == pytest.approx(solved([pair for pair in pairs if pair[0] != pair[1]]), rel=1e-4)
+    reposts = [(row["author_id"], row["created_at"], row["repost_of_id"]) for row in latest.values()]
+    assert sorted(map(tuple, links.coordinated_reposts(spark, odd).collect())) == sorted(coordinated(reposts))
 
 
 def test_edited_and_redelivered_posts_count_once(spark, tmp_path):
