@@ -22,6 +22,7 @@ from moodwave.sources import feed as FD
 from moodwave.sources import tables
 from moodwave.streaming import classify as SC
 from moodwave.streaming import corrections as SK
+from moodwave.streaming import late as SL
 from moodwave.streaming import summary as SS
 
 REPLAY = {"availableNow": True}
@@ -102,7 +103,6 @@ def predicted_sentiment_stream(spark: SparkSession, data_dir: str, cfg: JobConfi
     return SS.read_rows(spark, f"{run}/out", ["window_end", "lang", "n_posts", "n_negative", "n_neutral", "n_positive"])
 
 
-def late_rows_dropped(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Per language: scored posts that the live job (one micro-batch per 5-second
-    arrival bucket, watermark delay D) leaves out of some or all of their windows."""
-    return SS.late_row_report(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), cfg)
+def late_rows_dropped(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT, batches: int = SL.BATCHES) -> DataFrame:
+    """Per language: scored posts that a live run left out of some or all of their windows, because they came after the watermark."""
+    return SL.late_row_report(tables.posts(spark, data_dir), lexicon_sets(spark, data_dir), new_run_dir(spark, "late-rows"), cfg, batches)

@@ -16,8 +16,10 @@ from moodwave.config import JobConfig
 from moodwave.functions.lexicon import LexiconSets
 from moodwave.operators import posts as P
 from moodwave.operators import windows as W
+from moodwave.session import new_run_dir
 from moodwave.sources import tables
 from moodwave.sources.lexicon import lexicon_scan
+from moodwave.streaming import late as SL
 from moodwave.streaming import summary as SS
 from tests.fixtures import POSTS, SUMMARY, T0, word_lists_df
 
@@ -155,49 +157,21 @@ def test_batch_scoring_plan_is_narrow_and_jvm_only(spark, sf001):
     assert "ReadSchema: struct<post_id:bigint,created_at:timestamp,lang:string,text:string>" in plan
 
 
-def test_late_row_report_matches_a_live_run(spark, sets, tmp_path):
-    """Posts arrive in consecutive 5-second buckets, one micro-batch each, some
-    created well before they arrive (made-up rows). The window slots the report
-    says are lost are exactly those missing from the stream's counts."""
+def test_late_row_report(spark, sets):
+    """Posts arrive in consecutive 5-second spans, one micro-batch each, some created well before they arrive (made-up
+    rows). Each window slot at or before the watermark of the batches before is lost, and no other."""
     cfg = JobConfig(keywords=(), watermark_seconds=10)
     # (post_id, created seconds, received seconds)
-    arrivals = [(1, 100, 101), (2, 120, 106), (3, 131, 112), (4, 60, 117), (5, 140, 121), (6, 95, 126),
-                (7, 150, 131), (8, 149, 136), (9, 30, 141), (10, 160, 146)]
-    src = str(tmp_path / "src")
-    os.makedirs(src)
-    rows = []
-    for i, (pid, created, received) in enumerate(arrivals + [(-1, 100_000, 151)]):
-        lang, text = ("xx", "") if pid < 0 else ("en", "good #A")
-        row = (pid, T0 + dt.timedelta(seconds=created), T0 + dt.timedelta(seconds=received), lang, text,
-               1, None, None, None, None, None)
-        rows.append(row)
-        path = str(tmp_path / f"stage{i}")
-        spark.createDataFrame([row], tables.POSTS).coalesce(1).write.parquet(path)
-        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(path, part), os.path.join(src, f"b{i:03d}.parquet"))
-        os.utime(os.path.join(src, f"b{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    SS.start(SS.counts_stream(_stream(spark, src, 1), sets, cfg), out, ckpt, cfg, REPLAY).awaitTermination()
-    emitted = SS.read_rows(spark, out, W.COUNT_COLUMNS).agg(F.sum("n")).first()[0]
-    report = SS.late_row_report(spark.createDataFrame(rows, tables.POSTS), sets, cfg).collect()
-    assert len(report) == 1
-    r = report[0]
-    assert r["n_scored"] == len(arrivals)
-    assert r["n_window_slots_dropped"] > 0 and r["n_dropped_entirely"] >= 1
-    assert emitted == 12 * r["n_scored"] - r["n_window_slots_dropped"]
-
-
-def test_blocked_running_maximum(spark):
-    import random
-
-    from moodwave.streaming.summary import BUCKET_BLOCK, _max_up_to
-
-    rnd = random.Random(3)
-    positions = sorted(rnd.sample(range(0, 5 * BUCKET_BLOCK), 600))
-    values = {p: rnd.randint(0, 10_000) for p in positions}
-    queries = sorted(set(rnd.sample(range(-5, 5 * BUCKET_BLOCK + 5), 400)) | {positions[0], BUCKET_BLOCK - 1, BUCKET_BLOCK})
-    got = {r["pos"]: r["max_value"] for r in _max_up_to(
-        spark.createDataFrame([(p, v) for p, v in values.items()], "pos long, value long"),
-        spark.createDataFrame([(q,) for q in queries], "pos long")).collect()}
-    want = {q: max((v for p, v in values.items() if p <= q), default=None) for q in queries}
-    assert got == want
+    arrivals = [(1, 100, 100), (2, 120, 105), (3, 131, 110), (4, 60, 115), (5, 140, 120), (6, 95, 125),
+                (7, 150, 130), (8, 118, 135), (9, 30, 140), (10, 160, 145)]
+    rows = [(pid, T0 + dt.timedelta(seconds=created), T0 + dt.timedelta(seconds=received), lang, text, 1, None, None, None, None, None)
+            for pid, created, received, lang, text in [*((*a, "en", "good #A") for a in arrivals), (-1, 100_000, 150, "xx", "")]]
+    lost = []
+    for k, (_, created, _) in enumerate(arrivals):
+        watermark = max((earlier for _, earlier, _ in arrivals[:k]), default=0) - 10
+        ends = range(created // 5 * 5 + 5, created // 5 * 5 + 65, 5)
+        lost.append(sum(end <= watermark for end in ends))
+    report = SL.late_row_report(spark.createDataFrame(rows, tables.POSTS), sets, new_run_dir(spark, "late"), cfg, len(rows))
+    assert 12 in lost and sum(0 < n < 12 for n in lost) > 1
+    assert [tuple(row) for row in report.collect()] == [("en", len(arrivals), sum(n > 0 for n in lost), lost.count(12), sum(lost))]
+    assert SL.late_row_report(spark.createDataFrame([], tables.POSTS), sets, new_run_dir(spark, "late"), cfg).count() == 0
