@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from moodwave.session import new_run_dir
 from moodwave.sources import tables
 from moodwave.streaming import tables as ST
 
 REPLAY = {"availableNow": True}
+# Types of JSON values that tables lack, outside quoted names and apart from members of the same name.
+TYPE_NAME = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT|VARIANT|VOID)\b(?!:)")
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -40,22 +45,27 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.read_ingested(spark, ingest_feed_stream(spark, data_dir, apply_deletes=True))
 
 
+def document_schema(payloads: DataFrame) -> StructType:
+    """The fields of all JSON objects among payloads (payload), inferred in one distributed pass.
+
+    Members whose types differ between documents, or that are always null, are read as text.
+    """
+    objects = payloads.where(F.col("payload").rlike(r"\A\s*\{")).select(F.try_parse_json("payload").alias("doc")).where("doc is not null")
+    found = objects.agg(F.count("*"), F.schema_of_variant_agg("doc")).first()
+    if not found[0]:
+        return StructType()
+    as_sql = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    return DataType.fromDDL(TYPE_NAME.sub(lambda name: as_sql.get(name[1], name[0]), found[1]))
+
+
 def json_infer_scan(spark: SparkSession, data_dir: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Payloads as a table whose schema is inferred from the JSON documents.
 
-    The payloads are staged as JSON-lines text under the shared folder and read
-    with the JSON source, which infers the schema in a distributed pass (on
-    large feeds, lower sampling_ratio). Each message is then parsed with that
-    schema, keeping msg_id; unparseable payloads keep their text in
-    _corrupt_record.
+    Each message is parsed with the fields found in all of them, keeping msg_id; unparseable payloads keep their text in
+    _corrupt_record. On large feeds, a lower sampling_ratio infers from fewer documents.
     """
     feed = tables.feed_messages(spark, data_dir)
-    staged = new_run_dir(spark, "payload-lines")
-    (feed.where(F.col("payload").isNotNull() & ~F.col("payload").rlike(r"\A\s*\z"))
-     .select(F.regexp_replace("payload", r"[\r\n]+", " ").alias("value"))
-     .write.text(staged))
-    schema = spark.read.option("samplingRatio", sampling_ratio).json(staged).schema
-    if "_corrupt_record" not in schema.fieldNames():
-        schema = schema.add("_corrupt_record", "string")
+    fields = document_schema(feed if sampling_ratio >= 1 else feed.sample(sampling_ratio))
+    schema = StructType([StructField("_corrupt_record", StringType()), *(field for field in fields if field.name != "_corrupt_record")])
     parsed = F.from_json("payload", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     return feed.select("msg_id", parsed.alias("doc")).select("msg_id", "doc.*")

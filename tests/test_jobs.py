@@ -11,6 +11,20 @@ from moodwave.plans.common import lexicon_sets
 from moodwave.sources import tables
 
 
+def test_json_schema_of_odd_documents(spark, tmp_path):
+    """Made-up documents: odd member names, types that differ, nulls, other JSON values and broken text."""
+    payloads = ['{"VOID": 1, "a b": {"x`: VOID": [1, 2]}}', ' {"VOID": 2, "mixed": 1, "none": null}', '{"mixed": "one", "list": []}', '{}', '[1]', '7', '{"cut": ', '', None]
+    feed_df = spark.createDataFrame([(k, None, "c", payload) for k, payload in enumerate(payloads)], "msg_id long, arrived_at timestamp, channel string, payload string")
+    schema = feed.document_schema(feed_df)
+    assert {field.name: field.dataType.simpleString() for field in schema} == {
+        "VOID": "bigint", "a b": "struct<x`: VOID:array<bigint>>", "list": "array<string>", "mixed": "string", "none": "string"}
+    assert feed.document_schema(feed_df.limit(0)).fields == []
+    feed_df.write.parquet(str(tmp_path / "feed_messages.parquet"))
+    rows = {row["msg_id"]: row for row in feed.json_infer_scan(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(payloads) and rows[0]["a b"][0] == [1, 2] and rows[1]["mixed"] == "1" and rows[2]["mixed"] == "one"
+    assert rows[6]["_corrupt_record"] == '{"cut": ' and rows[0]["_corrupt_record"] is None
+
+
 def test_json_infer_scan_keeps_every_message(spark, odd):
     inferred = feed.json_infer_scan(spark, odd)
     messages = tables.feed_messages(spark, odd)
