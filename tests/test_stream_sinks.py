@@ -8,6 +8,7 @@ from moodwave.operators import ranking as R
 from moodwave.plans import stream_sinks as K
 from moodwave.plans import summary as S
 from moodwave.sinks import archive as A
+from moodwave.sinks import text as TS
 from moodwave.sources import tables
 
 
@@ -31,3 +32,12 @@ def test_line_sinks_equal_batch_up_to_the_watermark(spark, odd):
     assert _same(K.summary_line_sink(spark, odd), R.summary_report_lines(summary).select("label", "line"))
     counts = S.sliding_counts(spark, odd).where(F.col("window_end") <= F.lit(limit))
     assert _same(K.result_text_sink(spark, odd), R.window_result_lines(counts))
+
+
+def test_each_folder_gets_one_file_without_adaptive_execution(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    lines = plain.range(0, 60, 1, 4).select((F.col("id") % 5).alias("label"), F.col("id").cast("string").alias("line"))
+    TS.write_partitioned_lines(lines, str(tmp_path / "out"), ["label"])
+    assert [len(list(folder.glob("*.txt"))) for folder in (tmp_path / "out").glob("label=*")] == [1] * 5
+    assert _same(TS.read_partitioned_lines(plain, str(tmp_path / "out"), {"label": "bigint"}), lines)
