@@ -1,7 +1,7 @@
 """Quality rules: repetition and length rules, then bands of word perplexity per language.
 
-The language model is an interpolated Kneser-Ney model of word pairs, one per language. Its counts are a distributed
-table with one row per pair of words, so it grows with the corpus; only a few totals per language reach the driver.
+The language model is an interpolated Kneser-Ney model of word pairs, one per language. Its counts are distributed
+sorted arrays of hashes, so it grows with the corpus; only a few totals per language reach the driver.
 A pair counts once per document, and every pair is taken to occur in one document fewer than it does: a document
 is judged by what the others say, and gibberish cannot vouch for itself. Marks that prose does without cost a
 fixed amount: else a corpus full of junk marks would teach the model to expect them.
@@ -11,21 +11,16 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.llm import tables
-from moodwave.llm.shingles import mixed
+from moodwave.llm import tables, word_pairs
 
 MARK_COST = 20.0
-# Texts whose word pairs are handed to Spark at once.
-TOGETHER = 200
 SYMBOLS = b"#*$%&|<>"
 NO_LANGUAGE = "und"
 # Scripts written without spaces, whose characters count as words: Thai to Lao, Burmese, Khmer, kana, Chinese.
@@ -51,65 +46,10 @@ class Options:
     band: float = 3.0
 
 
-def word_pairs(text: str, seed: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring words of a text: key, first word, second word, occurrences. The first word follows the seed."""
-    words = WORD.findall(text.lower())
-    second = mixed(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) + seed)
-    first = np.concatenate([[seed], second[:-1]]).astype(np.uint64) if words else second
-    keys, at, counts = np.unique(mixed(first) + second, return_index=True, return_counts=True)
-    return keys, first[at], second[at], counts
-
-
-def counted(docs: DataFrame) -> DataFrame:
-    """The distinct word pairs of each document (doc_id, lang, pair, first, second, n)."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k in range(0, len(batch), TOGETHER):
-                some = batch[k:k + TOGETHER]
-                found = [word_pairs(text, np.uint64(xxhash.xxh3_64_intdigest(lang))) for text, lang in zip(some["text"], some["lang"])]
-                rows = np.repeat(np.arange(len(some)), [len(own[0]) for own in found])
-                pair, first, second, n = (np.concatenate(part) for part in zip(*found))
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy()[rows], "lang": some["lang"].to_numpy()[rows], "pair": pair.view(np.int64),
-                                    "first": first.view(np.int64), "second": second.view(np.int64), "n": n.astype(np.int32)})
-
-    rows = docs.where("doc_id is not null and length(text) > 0").select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return rows.mapInPandas(count, "doc_id long, lang string, pair long, first long, second long, n int")
-
-
-def with_discounts(rows: DataFrame, count: str) -> DataFrame:
-    """Adds to rows with a lang and a count what remains of the count after the modified Kneser-Ney discount (left)."""
-    seen = rows.groupBy("lang").agg(*(F.count(F.when(F.col(count) == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
-    n1, n2, n3, n4 = (F.greatest(F.lit(1), F.col(f"n{k}")) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    cuts = [F.greatest(F.lit(0.1 * k), F.least(F.lit(0.9 * k), cut)) for k, cut in
-            ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-    seen = seen.select("lang", F.array(F.lit(0.0), *cuts).alias("cuts"))
-    return (rows.join(F.broadcast(seen), "lang")
-            .withColumn("left", F.col(count) - F.col("cuts")[F.least(F.col(count), F.lit(3)).cast("int")]).drop("cuts"))
-
-
-def pair_costs(pairs: DataFrame) -> DataFrame:
-    """Negative log probability of each pair's second word after its first (pair, cost), from counted rows."""
-    known = tables.stored(pairs.groupBy("lang", "pair", "first", "second").agg((F.count("*") - 1).alias("others")), "word-pairs")
-    known = with_discounts(known, "others")
-    # Lower order: after how many different words a word stands.
-    words = known.groupBy("lang", "second").agg(F.count(F.when(F.col("others") > 0, 1)).alias("before"))
-    words = with_discounts(tables.stored(words, "words"), "before")
-    whole = words.groupBy("lang").agg(F.greatest(F.lit(1), F.sum("before")).alias("all"), F.sum("left").alias("all_left"),
-                                      F.count("*").alias("vocabulary"))
-    words = words.join(F.broadcast(whole), "lang").select(
-        "second", ((F.col("left") + (F.col("all") - F.col("all_left")) / F.col("vocabulary")) / F.col("all")).alias("chance"))
-    contexts = known.groupBy("first").agg(F.sum(F.col("others") + 1).alias("total"), F.sum("left").alias("total_left"))
-    chance = (F.col("left") + (F.col("total") - F.col("total_left")) * F.col("chance")) / F.col("total")
-    return known.join(contexts.hint("merge"), "first").join(words.hint("merge"), "second").select("pair", (-F.log(chance)).alias("cost"))
-
-
 def perplexities(docs: DataFrame) -> DataFrame:
     """Summed cost of each document's words and their number (doc_id, cost, words); none for documents without words."""
-    pairs = counted(docs)
-    return (pairs.select("doc_id", "pair", "n").join(pair_costs(pairs).hint("merge"), "pair")
-            .groupBy("doc_id").agg(F.sum(F.col("n") * F.col("cost")).alias("cost"), F.sum("n").alias("words")))
+    rows = docs.where("doc_id is not null and length(text) > 0").select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    return word_pairs.costs(rows, WORD).groupBy("doc_id").agg(F.sum("cost").alias("cost"), F.sum("words").alias("words"))
 
 
 def repetition(text: str | None) -> tuple[int, int, int, int, int]:

@@ -30,3 +30,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored_alone(frame: DataFrame, name: str) -> DataFrame:
+    """Like stored, for steps that shuffle much more than they return: their shuffle files are removed once the result is written."""
+    conf, key = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        return stored(frame, name)
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)

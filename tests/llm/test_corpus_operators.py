@@ -4,17 +4,20 @@ All texts and labels here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import time
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from moodwave.llm import (fingerprints, language, main_text, near_duplicates, packing, perplexity, shards, shingles,
-                          token_counts, toxicity, transducer)
+                          token_counts, toxicity, transducer, word_pairs)
 from moodwave.llm.vocabulary import encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, shard string, score double"
@@ -226,6 +229,56 @@ def test_quality_sees_word_choice_and_word_order_in_any_script(spark):
     assert [row["kept"] for row in rows] == [True] * 60 + [False] * 3
 
 
+def plain_pair_costs(texts: list[list[str]]) -> list[float]:
+    """Costs of each text's words under interpolated Kneser-Ney over word pairs, from dictionaries."""
+    pairs = [Counter(pairwise(["", *words])) for words in texts]
+    others = {pair: n - 1 for pair, n in Counter(pair for own in pairs for pair in own).items()}
+
+    def discounts(counts):
+        n = [max(1, sum(count == k for count in counts)) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(max(0.1 * k, min(0.9 * k, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+
+    cuts, before = discounts(others.values()), dict.fromkeys((word for words in texts for word in words), 0)
+    total, left = Counter(), Counter()
+    for (first, second), n in others.items():
+        before[second] += n > 0
+        total[first] += n + 1
+        left[first] += n - cuts[min(n, 3)]
+    word_cuts, every = discounts(before.values()), max(1, sum(before.values()))
+    word_left = {word: n - word_cuts[min(n, 3)] for word, n in before.items()}
+    spare = (every - sum(word_left.values())) / len(before)
+
+    def cost(first, second):
+        n = others[first, second]
+        return -math.log((n - cuts[min(n, 3)] + (total[first] - left[first]) * (word_left[second] + spare) / every) / total[first])
+
+    return [sum(n * cost(*pair) for pair, n in own.items()) for own in pairs]
+
+
+def test_word_pair_costs_equal_plain_kneser_ney(spark, monkeypatch):
+    """Two languages in many small blocks; words repeat, each language's name is a word of the other, and one text has no words."""
+    monkeypatch.setattr(word_pairs, "BLOCK_WORDS", 300)
+    rnd, words = random.Random(4), [*dict.fromkeys(prose(3, 60).split()), "aa", "bb"]
+    texts = [" ".join(rnd.choices(words, range(1, len(words) + 1), k=rnd.randint(1, 90))) for _ in range(80)] + ["the the the the", "..."]
+    langs = ["aa" if k % 3 else "bb" for k in range(len(texts))]
+    got = {row["doc_id"]: row for row in word_pairs.costs(table(spark, texts, langs), perplexity.WORD).collect()}
+    assert len(got) == len(texts) - 1
+    for lang in ("aa", "bb"):
+        own = [k for k in got if langs[k] == lang]
+        assert [got[k]["words"] for k in own] == [len(perplexity.WORD.findall(texts[k])) for k in own]
+        assert [got[k]["cost"] for k in own] == pytest.approx(plain_pair_costs([perplexity.WORD.findall(texts[k]) for k in own]), rel=1e-9)
+
+
+def test_what_moves_to_count_word_pairs_is_smaller_than_the_texts(spark):
+    texts = [prose(k, 2_000) for k in range(100)]
+    docs = table(spark, texts, ["aa"] * len(texts))
+    kept = word_pairs.blocks(docs, perplexity.WORD)
+    moved = word_pairs.pair_ranges(kept, word_pairs.LEAST_RANGE_BITS)
+    size = moved.selectExpr("sum(length(hashes) + length(counts))").first()[0]
+    assert 0 < size < sum(map(len, texts))
+
+
 def test_toxicity_learns_insults_and_null_texts_score_the_prior(spark):
     texts = [prose(k, 60) + (" vilefool grubworm" if k % 5 == 0 else "") for k in range(300)] + ODD
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(200)] + [(5, 1), (201, None)], "doc_id long, toxic int")
